@@ -30,7 +30,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     time, and a skewed key is split by the skew-join handling.
     """
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("join_on_keys needs at least one key")
     r = right.select([F.col(k).alias(f"__r_{k}") for k in keys] +
                      [F.col(c) for c in right.columns if c not in keys])
     cond = F.lit(True)
@@ -80,27 +80,31 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
 
     Bin i covers [lo + i*w, lo + (i+1)*w); the maximum lands in the last bin.
     Every bin is present (empty ones count 0). When all values are equal the
-    result is one row, bin 0, holding every row. NULL values are ignored.
+    result is one row, bin 0, holding every row. NULL and NaN values are
+    ignored. The range is one small aggregate read back as two numbers; the
+    counting is a partial/final aggregate over the bins.
     """
     spark = df.sparkSession
     vals = df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
-    stats = stats.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(bins))
-    # One statistics row: a broadcast of known size.
-    binned = vals.crossJoin(F.broadcast(stats)).select(
-        F.when(F.col("w") > 0,
-               F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")), F.lit(bins - 1)))
-        .otherwise(F.lit(0)).cast("int").alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(stats)) \
-        .where((F.col("w") > 0) | (F.col("bin") == 0)).where(F.col("n") > 0)
-    out = grid.join(counts, "bin", "left").select(
+    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    lo, hi = stats["lo"], stats["hi"]
+    schema = "bin int, bin_low double, bin_high double, count long"
+    if lo is None:
+        return spark.createDataFrame([], schema)
+    w = (hi - lo) / bins
+    if w > 0:
+        b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(w)), F.lit(bins - 1)).cast("int")
+        n_bins = bins
+    else:
+        b = F.lit(0)
+        n_bins = 1
+    counts = vals.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    grid = spark.range(n_bins).select(F.col("id").cast("int").alias("bin"))
+    return grid.join(counts, "bin", "left").select(
         "bin",
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_low"),
-        F.when(F.col("w") > 0, F.col("lo") + (F.col("bin") + 1) * F.col("w")).otherwise(F.col("hi"))
-        .alias("bin_high"),
+        (F.lit(lo) + F.col("bin") * F.lit(w)).alias("bin_low"),
+        (F.lit(lo) + (F.col("bin") + 1) * F.lit(w) if w > 0 else F.lit(hi)).cast("double").alias("bin_high"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
-    return out
 
 
 def pearson_r(x: str, y: str) -> Column:

@@ -322,11 +322,14 @@ def rating_trend_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rating_residual_histogram(comments: DataFrame, bins: int = 10) -> DataFrame:
-    """Ten-bin histogram of rating minus fitted rating (the one-row fit is broadcast)."""
+    """Ten-bin histogram of rating minus fitted rating; the fitted line is two numbers."""
     r = ratings(comments)
-    fit = linear_trend(r, "x", "rating").select("slope", "intercept")
-    resid = r.crossJoin(F.broadcast(fit)).select(
-        (F.col("rating") - (F.col("intercept") + F.col("slope") * F.col("x"))).alias("residual"))
+    fit = linear_trend(r, "x", "rating").first()
+    if fit["slope"] is None:
+        resid = r.select(F.lit(None).cast("double").alias("residual"))
+    else:
+        resid = r.select((F.col("rating") - (F.lit(fit["intercept"]) + F.lit(fit["slope"]) * F.col("x")))
+                         .alias("residual"))
     return equal_width_histogram(resid, "residual", bins)
 
 
