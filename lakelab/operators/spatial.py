@@ -13,11 +13,13 @@ grid lives in 3-D.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelab.functions.geo import haversine_m
+from lakelab.session import checkpoint_root
 
 _OFFSETS = [list(o) for o in itertools.product((-1, 0, 1), repeat=3)]
 
@@ -35,19 +37,29 @@ def _cell(c: str, h: float):
 def nearest_site(points: DataFrame, sites: DataFrame, point_key: str, site_key: str,
                  point_lat: str = "latitude", point_lon: str = "longitude",
                  site_lat: str = "latitude", site_lon: str = "longitude",
-                 first_cell: float = 0.01, growth: float = 3.0) -> DataFrame:
+                 first_cell: float | None = None, growth: float = 3.0) -> DataFrame:
     """For each point, the nearest site by great-circle distance; ties go to the smallest site key.
 
     Returns (point_key, site_key, distance_m). Points or sites with a NULL
     coordinate take no part. Sites are compared within a bounded block of grid
     cells per point, so the work grows with points x sites-per-block, not
-    points x sites.
+    points x sites. Without ``first_cell`` the first grid is sized from the
+    number of sites so that a cell holds about one site on average, which
+    settles most points in the first round.
     """
     pts = _unit_vector(points.select(point_key, F.col(point_lat).alias("__plat"), F.col(point_lon).alias("__plon"))
                        .where(F.col("__plat").isNotNull() & F.col("__plon").isNotNull()), "__plat", "__plon", "p")
     sts = _unit_vector(sites.select(F.col(site_key).alias("__site"), F.col(site_lat).alias("__slat"),
                                     F.col(site_lon).alias("__slon"))
                        .where(F.col("__slat").isNotNull() & F.col("__slon").isNotNull()), "__slat", "__slon", "s")
+    # The sites are read once per round and the points once per round; a
+    # checkpoint in the shared folder keeps later rounds from recomputing
+    # their inputs and earlier rounds.
+    checkpoint_root(points.sparkSession)
+    sts = sts.checkpoint()
+    if first_cell is None:
+        n_sites = max(1, sts.count())
+        first_cell = min(2.0, max(1e-4, 2.0 * math.sqrt(4 * math.pi / n_sites)))
     remaining = pts
     settled = []
     h = first_cell
@@ -67,6 +79,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, point_key: str, site_key:
             F.min_by(F.struct("__site", "__d", "__chord"), F.struct("__d", "__site")).alias("__b"))
         best = best.select(point_key, F.col("__b.__site").alias(site_key), F.col("__b.__d").alias("distance_m"),
                            F.col("__b.__chord").alias("__chord"))
+        best = best.checkpoint()
         done = best if final else best.where(F.col("__chord") <= F.lit(h))
         settled.append(done.drop("__chord"))
         if final:

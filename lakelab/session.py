@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,8 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be a location every executor can reach (HDFS, S3,
     ...). The session setting wins; the SparkContext's checkpoint directory is
-    the second choice. Raises when neither is set, so that a job never falls
-    back to a machine-local folder by accident.
+    the second choice. A single-machine session (``local`` master) with
+    neither gets a fresh temporary folder; any other session raises, so a
+    cluster job never falls back to a machine-local folder.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
@@ -59,8 +61,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             value = jdir.get()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running this job")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder before running this job")
+        value = tempfile.mkdtemp(prefix="lakelab-checkpoint-")
+        spark.conf.set(CHECKPOINT_CONF, value)
     spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
