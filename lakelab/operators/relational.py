@@ -66,7 +66,8 @@ def ordered_index(df: DataFrame, order: Sequence[Column], chunks: Sequence[tuple
     with_chunks = df.withColumns({n: e for n, e, _ in chunks})
     local = with_chunks.withColumn(
         "__local", F.row_number().over(Window.partitionBy(*by, *chunk_names).orderBy(*order)) - 1)
-    counts = with_chunks.groupBy(*by, *chunk_names).agg(F.count(F.lit(1)).alias("__n"))
+    # Counted from the windowed rows, so both branches share one shuffle of the input.
+    counts = local.groupBy(*by, *chunk_names).agg(F.count(F.lit(1)).alias("__n"))
     chunk_order = [F.col(n).asc_nulls_first() if asc else F.col(n).desc_nulls_last() for n, _, asc in chunks]
     w = Window.partitionBy(*by).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")

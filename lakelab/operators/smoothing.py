@@ -25,17 +25,51 @@ def _tricube(u: np.ndarray) -> np.ndarray:
     return (1 - u ** 3) ** 3
 
 
-def _local_fit(x, y, w, x0):
-    sw = w.sum()
-    if sw <= 0:
-        return np.nan
-    mx = (w * x).sum() / sw
-    my = (w * y).sum() / sw
-    sxx = (w * (x - mx) ** 2).sum()
-    if sxx <= 1e-12 * max(1.0, (w * x * x).sum()):
-        return my
-    slope = (w * (x - mx) * (y - my)).sum() / sxx
-    return my + slope * (x0 - mx)
+def _window_starts(x: np.ndarray, points: np.ndarray, r: int) -> np.ndarray:
+    """Left edge of the window of the r points of sorted ``x`` nearest to each point.
+
+    The window [lo, lo + r) slides right while its next point on the right is
+    strictly closer than its leftmost point; that test is monotone in lo, so
+    all points are searched at once by bisection.
+    """
+    n = len(x)
+    idx = np.searchsorted(x, points, side="left")
+    lo = np.clip(idx - r, 0, n - r)
+    hi = np.clip(idx, 0, n - r)
+    while True:
+        active = lo < hi
+        if not active.any():
+            return lo
+        mid = (lo + hi) // 2
+        right_closer = (x[np.minimum(mid + r, n - 1)] - points) < (points - x[mid])
+        right_closer &= (mid + r) < n
+        lo = np.where(active & right_closer, mid + 1, lo)
+        hi = np.where(active & ~right_closer, mid, hi)
+
+
+def _fit_at(x, y, rob, points, starts, r, block=4096):
+    """Weighted local lines at ``points`` over their windows, many points per NumPy call."""
+    out = np.empty(len(points))
+    offs = np.arange(r)
+    for b in range(0, len(points), block):
+        p = points[b:b + block]
+        idx = starts[b:b + block, None] + offs[None, :]
+        xs, ys = x[idx], y[idx]
+        d = np.abs(xs - p[:, None])
+        dmax = d.max(axis=1, keepdims=True)
+        w = np.where(dmax > 0, _tricube(d / np.where(dmax > 0, dmax, 1.0)), 1.0) * rob[idx]
+        sw = w.sum(axis=1)
+        safe = np.where(sw > 0, sw, 1.0)
+        mx = (w * xs).sum(axis=1) / safe
+        my = (w * ys).sum(axis=1) / safe
+        dx = xs - mx[:, None]
+        sxx = (w * dx * dx).sum(axis=1)
+        sxy = (w * dx * (ys - my[:, None])).sum(axis=1)
+        flat = sxx <= 1e-12 * np.maximum(1.0, (w * xs * xs).sum(axis=1))
+        slope = np.where(flat, 0.0, sxy / np.where(flat, 1.0, sxx))
+        fit = my + slope * (p - mx)
+        out[b:b + block] = np.where(sw > 0, fit, np.nan)
+    return out
 
 
 def lowess_fit(x: np.ndarray, y: np.ndarray, frac: float, iters: int = 3,
@@ -47,6 +81,8 @@ def lowess_fit(x: np.ndarray, y: np.ndarray, frac: float, iters: int = 3,
     robustness passes with bisquare weights on residual / (6 * median |residual|).
     With ``at`` the final curve is evaluated at those positions instead of x.
     """
+    x = np.asarray(x, dtype=float)
+    y = np.asarray(y, dtype=float)
     n = len(x)
     if n == 0:
         return np.array([])
@@ -54,33 +90,8 @@ def lowess_fit(x: np.ndarray, y: np.ndarray, frac: float, iters: int = 3,
         return np.array(y, dtype=float) if at is None else np.full(len(at), float(y[0]))
     r = min(n, max(2, int(np.floor(frac * n))))
     robust = np.ones(n)
-
-    def neighbourhoods(points):
-        # Left edge of the r-nearest window of each point, found by sliding.
-        idx = np.searchsorted(x, points)
-        lo = np.clip(idx - r + 1, 0, n - r)
-        out = np.empty(len(points), dtype=int)
-        for i, p in enumerate(points):
-            a = lo[i]
-            while a + r < n and (x[a + r] - p) < (p - x[a]):
-                a += 1
-            while a > 0 and (p - x[a - 1]) < (x[a + r - 1] - p):
-                a -= 1
-            out[i] = a
-        return out
-
-    def fit(points, starts, rob):
-        res = np.empty(len(points))
-        for i, (p, a) in enumerate(zip(points, starts)):
-            xs, ys, rs = x[a:a + r], y[a:a + r], rob[a:a + r]
-            d = np.abs(xs - p)
-            dmax = d.max()
-            w = _tricube(d / dmax) if dmax > 0 else np.ones(r)
-            res[i] = _local_fit(xs, ys, w * rs, p)
-        return res
-
-    starts = neighbourhoods(x)
-    fitted = fit(x, starts, robust)
+    starts = _window_starts(x, x, r)
+    fitted = _fit_at(x, y, robust, x, starts, r)
     for _ in range(iters):
         resid = y - fitted
         s = np.median(np.abs(resid))
@@ -88,10 +99,11 @@ def lowess_fit(x: np.ndarray, y: np.ndarray, frac: float, iters: int = 3,
             break
         u = resid / (6.0 * s)
         robust = np.where(np.abs(u) < 1, (1 - u ** 2) ** 2, 0.0)
-        fitted = fit(x, starts, robust)
+        fitted = _fit_at(x, y, robust, x, starts, r)
     if at is None:
         return fitted
-    return fit(np.asarray(at, dtype=float), neighbourhoods(np.asarray(at, dtype=float)), robust)
+    at = np.asarray(at, dtype=float)
+    return _fit_at(x, y, robust, at, _window_starts(x, at, r), r)
 
 
 def lowess_by_series(df: DataFrame, by: Sequence[str], x: str, y: str, frac: float, iters: int = 3,

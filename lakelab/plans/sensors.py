@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakelab.functions.time import epoch_seconds
 from lakelab.operators import smoothing as S
+from lakelab.operators.kalman_scan import kalman_smooth_chunked
 from lakelab.operators.regression import least_squares
 from lakelab.operators.relational import equal_width_histogram, ordered_index
 from lakelab.sources import schemas
@@ -104,10 +105,15 @@ def lowess_smooth_temperature_tables(spark: SparkSession, base_dir: str) -> Data
 
 
 def kalman_cpu(readings: DataFrame) -> DataFrame:
-    """Kalman filter and RTS smoother of each host's four CPU channels with the fixed model."""
-    clean = sysinfo_ingest(readings).select("host", "timestamp", *CPU_STATE)
-    sm = S.kalman_by_series(clean, ["host"], "timestamp", CPU_STATE, CPU_TRANSITION,
-                            _diag_sq(CPU_OBS_STD), _diag_sq(CPU_TRANS_STD))
+    """Kalman filter and RTS smoother of each host's four CPU channels with the fixed model.
+
+    Exact, and computed in bounded chunks of each host's readings (see
+    ``kalman_smooth_chunked``), so a host with a very long series is spread
+    over many tasks.
+    """
+    clean = sysinfo_ingest(readings).select("host", "timestamp", "seq", *CPU_STATE)
+    sm = kalman_smooth_chunked(clean, ["host"], "seq", CPU_STATE, CPU_TRANSITION,
+                               _diag_sq(CPU_OBS_STD), _diag_sq(CPU_TRANS_STD))
     return sm.select("host", "timestamp", *CPU_STATE)
 
 
@@ -222,9 +228,9 @@ def learned_smoother(readings: DataFrame, holdout: float = 0.25) -> DataFrame:
     coef, _ = next_step_coefficients(rows.where(F.col("split") == "train"))
     transition = [[float(c) for c in coef]] + [[1.0 if i == j else 0.0 for j in range(5)] for i in range(1, 5)]
     scored = _residuals(rows, coef)
-    sm = S.kalman_by_series(scored.select("host", "split", "seq", "target", "residual", *LEARNED_STATE),
-                            ["host", "split"], "seq", LEARNED_STATE, transition, _diag_sq(LEARNED_OBS_STD),
-                            _diag_sq(LEARNED_TRANS_STD), suffix="_smoothed")
+    sm = kalman_smooth_chunked(scored.select("host", "split", "seq", "target", "residual", *LEARNED_STATE),
+                               ["host", "split"], "seq", LEARNED_STATE, transition, _diag_sq(LEARNED_OBS_STD),
+                               _diag_sq(LEARNED_TRANS_STD), suffix="_smoothed")
     return sm.groupBy("host", "split").agg(
         F.count(F.lit(1)).alias("n"),
         F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("regression_rmse"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakelab.functions.geo import haversine_m
 from lakelab.functions.time import round_micros
-from lakelab.operators import smoothing as S
+from lakelab.operators.kalman_scan import kalman_smooth_chunked
 from lakelab.sources.gpx import gpx_documents, gpx_points, read_gpx_files, write_gpx_documents
 from lakelab.sources.tables import read_table
 
@@ -238,8 +238,8 @@ def track_cleanup(gpx_files: DataFrame, sensors: DataFrame) -> DataFrame:
     ph = phone_buckets(sensors, offsets).select("walk_id", "bucket", "Bx", "By")
     pts = pts.withColumn("bucket", bucket_of_micros(F.unix_micros("point_time"))).join(
         ph, ["walk_id", "bucket"], "left")
-    smoothed = S.kalman_by_series(pts.select("walk_id", "seq", "point_time", *GPS_STATE), ["walk_id"], "seq",
-                                  GPS_STATE, GPS_TRANSITION, _diag_sq(GPS_OBS_STD), _diag_sq(GPS_TRANS_STD))
+    smoothed = kalman_smooth_chunked(pts.select("walk_id", "seq", "point_time", *GPS_STATE), ["walk_id"], "seq",
+                                     GPS_STATE, GPS_TRANSITION, _diag_sq(GPS_OBS_STD), _diag_sq(GPS_TRANS_STD))
     raw_len = path_length(pts).withColumnRenamed("length_m", "raw_length_m")
     sm_len = path_length(smoothed).select("walk_id", F.col("length_m").alias("smoothed_length_m"))
     docs = gpx_documents(smoothed.select("walk_id", "seq", "lat", "lon"), with_time=False)

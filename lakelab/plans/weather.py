@@ -91,6 +91,17 @@ def station_month_matrix(monthly: DataFrame, value: str) -> DataFrame:
     return monthly.groupBy("station").pivot("month", MONTHS).agg(F.first(value)).orderBy("station")
 
 
+def precip_station_month_matrix_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2012 precipitation totals as a station x month matrix (missing cells NULL)."""
+    return station_month_matrix(monthly_precip_totals(_obs(spark, base_dir)), "total_precipitation")
+
+
+PRECIP_STATION_MONTH_MATRIX_SQL = (
+    "WITH m AS (" + MONTHLY_PRECIP_TOTALS_SQL + ")\nSELECT station, "
+    + ", ".join(f"MAX(total_precipitation) FILTER (WHERE month = '{m}')::BIGINT AS \"{m}\"" for m in MONTHS)
+    + "\nFROM m GROUP BY station")
+
+
 def monthly_precip_totals_job(spark: SparkSession, input_path: str, totals_out: str, counts_out: str) -> DataFrame:
     """Read observation CSV; write the totals and the counts as station x month CSV matrices."""
     monthly = monthly_precip_totals(read_csv(spark, input_path, schemas.WEATHER_OBS, header=False))

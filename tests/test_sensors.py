@@ -133,3 +133,17 @@ def test_learned_smoother_reports_both_splits(spark, medium):
     rows = S.learned_smoother_tables(spark, medium).collect()
     assert {r.split for r in rows} == {"train", "valid"}
     assert all(r.n > 0 and r.regression_rmse >= 0 for r in rows)
+
+
+def test_chunked_exact_kalman_equals_sequential(spark, medium):
+    from lakelab.operators.kalman_scan import kalman_smooth_chunked
+    from lakelab.operators.smoothing import kalman_by_series
+    clean = S.sysinfo_ingest_tables(spark, medium).select("host", "timestamp", "seq", *S.CPU_STATE)
+    exact = kalman_by_series(clean, ["host"], "timestamp", S.CPU_STATE, S.CPU_TRANSITION, S._diag_sq(S.CPU_OBS_STD),
+                             S._diag_sq(S.CPU_TRANS_STD)).toPandas().sort_values(["host", "timestamp"])
+    got = kalman_smooth_chunked(clean, ["host"], "seq", S.CPU_STATE, S.CPU_TRANSITION,
+                                S._diag_sq(S.CPU_OBS_STD), S._diag_sq(S.CPU_TRANS_STD), chunk=97) \
+        .toPandas().sort_values(["host", "timestamp"])
+    assert len(got) == len(exact)
+    for c in S.CPU_STATE:
+        assert np.allclose(got[c].to_numpy(), exact[c].to_numpy(), rtol=1e-7, atol=1e-7)

@@ -14,6 +14,7 @@ SQL_CASES = [
     (W.observation_etl_tables, W.OBSERVATION_ETL_SQL),
     (W.monthly_precip_totals_tables, W.MONTHLY_PRECIP_TOTALS_SQL),
     (W.lowest_precip_station_tables, W.LOWEST_PRECIP_STATION_SQL),
+    (W.precip_station_month_matrix_tables, W.PRECIP_STATION_MONTH_MATRIX_SQL),
     (W.precip_marginal_averages_tables, W.PRECIP_MARGINAL_AVERAGES_SQL),
     (W.quarterly_precip_totals_tables, W.QUARTERLY_PRECIP_TOTALS_SQL),
     (W.station_avg_tmax_tables, W.STATION_AVG_TMAX_SQL),
