@@ -199,6 +199,9 @@ def pca_2d(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[list[flo
     means = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
     centred = df.withColumns({f"__c_{i}": F.col(c) - F.lit(means[f"m{i}"] or 0.0) for i, c in enumerate(cols)})
     ccols = [f"__c_{i}" for i in range(len(cols))]
+    if df.limit(2).count() < 2:
+        # One row (or none) has no spread: every projection is 0.
+        return centred.drop(*ccols).withColumns({"pc1": F.lit(0.0), "pc2": F.lit(0.0)}), []
     vec = assemble(ccols, "__v").transform(centred)
     model = PCA(k=2, inputCol="__v", outputCol="__pcs").fit(vec.select("__v"))
     pc = model.pc.toArray()
@@ -222,6 +225,11 @@ def kmeans_clusters(df: DataFrame, cols: Sequence[str], k: int = 9, seed: int =
     so every row is at least as close to its own cluster's mean as to any
     other cluster's mean.
     """
+    n = df.limit(k).count()
+    if n < 2:
+        # Fewer than two rows form at most one cluster.
+        return df.withColumn("cluster", F.lit(0))
     vec = assemble(cols, "__v").transform(df)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__v", predictionCol="cluster").fit(vec)
+    model = KMeans(k=min(k, n), seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__v",
+                   predictionCol="cluster").fit(vec)
     return model.transform(vec).drop("__v").withColumn("cluster", F.col("cluster").cast("int"))

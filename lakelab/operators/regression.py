@@ -24,13 +24,14 @@ def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataF
                 F.regr_syy(yc, xc).alias("syy"), F.regr_sxy(yc, xc).alias("sxy"),
                 F.regr_avgx(yc, xc).alias("mx"), F.regr_avgy(yc, xc).alias("my"))
     ok = (F.col("n") >= 3) & (F.col("sxx") > 0)
-    slope = F.when(ok, F.col("sxy") / F.col("sxx"))
-    r = F.when(ok, F.when(F.col("syy") > 0, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).otherwise(0.0))
+    slope = F.when(ok, F.try_divide(F.col("sxy"), F.col("sxx")))
+    r = F.when(ok, F.when(F.col("syy") > 0, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+               .otherwise(0.0))
     out = agg.withColumn("slope", slope).withColumn("intercept", F.col("my") - F.col("slope") * F.col("mx")) \
         .withColumn("r_value", r)
     dfree = F.col("n").cast("double") - 2
     t = F.when(F.abs(F.col("r_value")) < 1,
-               F.col("r_value") * F.sqrt(dfree / (1 - F.col("r_value") * F.col("r_value"))))
+               F.col("r_value") * F.sqrt(F.try_divide(dfree, 1 - F.col("r_value") * F.col("r_value"))))
     p = F.when(F.abs(F.col("r_value")) >= 1, F.lit(0.0)).otherwise(
         D.nan_to_null(D.t_two_sided_p(t, dfree)))
     out = out.withColumn("p_value", F.when(ok, p))

@@ -113,10 +113,10 @@ def pearson_r(x: str, y: str) -> Column:
     sxy = F.regr_sxy(y, x)
     sxx = F.regr_sxx(y, x)
     syy = F.regr_syy(y, x)
-    return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    return F.when((sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
 
 
-def describe(df: DataFrame, by: Sequence[str], value: str, prefix: str) -> list[Column]:
+def describe(value: str, prefix: str) -> list[Column]:
     """Mean, sample standard deviation, minimum and maximum of ``value`` as aggregate columns."""
     v = F.col(value)
     return [

@@ -114,7 +114,7 @@ def best_relative_author(comments: DataFrame) -> DataFrame:
     rows = join_on_keys(comments.select("subreddit", "author", "score"), stats, ["subreddit"])
     rows = rows.where(F.col("score") == F.col("__top"))
     return rows.select("subreddit", "author",
-                       F.when(F.col("__avg") > 0, F.col("__top") / F.col("__avg")).alias("rel_score"))
+                       F.when(F.col("__avg") > 0, F.try_divide(F.col("__top"), F.col("__avg"))).alias("rel_score"))
 
 
 BEST_RELATIVE_AUTHOR_SQL = """
@@ -256,6 +256,23 @@ def weekend_ttest_by_forum_tables(spark: SparkSession, base_dir: str) -> DataFra
     return weekend_ttest_by_forum(_comments(spark, base_dir))
 
 
+def weekend_normality_by_forum(comments: DataFrame) -> DataFrame:
+    """D'Agostino-Pearson normality of weekday and of weekend daily counts, for every forum at once.
+
+    The check that decides whether the weekday/weekend t-test is trustworthy;
+    K^2 and p are NULL for parts with fewer than eight days or constant counts.
+    """
+    d = study_daily_counts(comments).withColumn(
+        "part", F.when(F.col("is_weekend"), F.lit("weekend")).otherwise(F.lit("weekday")))
+    k2 = H.normality_k2(d, ["subreddit", "part"], "comment_count")
+    return k2.select("subreddit", "part", F.col("n").alias("days"), F.col("k2").alias("k2_statistic"),
+                     F.col("p").alias("p_value"))
+
+
+def weekend_normality_by_forum_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekend_normality_by_forum(_comments(spark, base_dir))
+
+
 def weekend_effect(comments: DataFrame, forum: str = "canada") -> DataFrame:
     """Twelve tests of weekday against weekend daily comment counts of one forum.
 

@@ -212,7 +212,11 @@ def sensor_sync_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_sync_job(spark: SparkSession, base_dir: str, output_dir: str) -> DataFrame:
-    """Fuse the walks; write each walk's track as GPX, the magnetometer as CSV, and report offsets."""
+    """Fuse the walks; write each walk's track as GPX, the magnetometer as CSV, and the offsets as CSV.
+
+    The per-walk offsets are written as a table (``output_dir/offsets``)
+    rather than printed, since there is one line per walk.
+    """
     gpx_files, sensors = _gpx(spark, base_dir), _sensors(spark, base_dir)
     fused = sensor_sync(gpx_files, sensors)
     pts = fused.select("walk_id", F.unix_micros("datetime").alias("seq"), "lat", "lon",
@@ -220,8 +224,7 @@ def sensor_sync_job(spark: SparkSession, base_dir: str, output_dir: str) -> Data
     write_gpx_documents(gpx_documents(pts, with_time=True), f"{output_dir}/gpx")
     fused.select("walk_id", "datetime", "Bx", "By").write.mode("overwrite").partitionBy("walk_id") \
         .option("header", True).csv(f"{output_dir}/magnetometer")
-    for row in best_clock_offset(sensors).collect():
-        print(f"walk {row['walk_id']}: best offset {row['best_offset']}")
+    best_clock_offset(sensors).write.mode("overwrite").option("header", True).csv(f"{output_dir}/offsets")
     return fused
 
 

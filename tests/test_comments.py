@@ -109,3 +109,12 @@ def test_approx_median_rank_error(spark, medium):
         tol = max(1, 0.001 * n)
         ranks = [i + 1 for i, v in enumerate(s) if v == r.median_score]
         assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_weekend_normality_matches_operator(spark, medium):
+    from lakelab.operators.hypothesis import normality_k2
+    got = {(r.subreddit, r.part): r for r in C.weekend_normality_by_forum_tables(spark, medium).collect()}
+    d = C.study_daily_counts(read_table(spark, medium, "comments")).where(F.col("subreddit") == "canada")
+    wd = normality_k2(d.where(~F.col("is_weekend")).withColumn("key", F.lit(1)), ["key"], "comment_count").first()
+    assert got[("canada", "weekday")].days == wd.n
+    assert got[("canada", "weekday")].k2_statistic == pytest.approx(wd.k2, rel=1e-12)
