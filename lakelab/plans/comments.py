@@ -101,16 +101,18 @@ def approx_forum_median_score_tables(spark: SparkSession, base_dir: str) -> Data
 
 # ---------------------------------------------------------------- best author
 
-def best_relative_author(comments: DataFrame) -> DataFrame:
+def best_relative_author(comments: DataFrame, drop_nonpositive: bool = False) -> DataFrame:
     """Authors of each forum's top-scoring comments, with top score / mean score.
 
     One aggregate gives both the mean and the maximum per forum; the comment
     rows at the maximum are recovered with a join back (ties and verbatim
     repeats all appear). Forums with a mean of 0 or below keep their rows with
-    a NULL ``rel_score``.
+    a NULL ``rel_score``, or are left out with ``drop_nonpositive``.
     """
     stats = comments.groupBy("subreddit").agg(F.avg(F.col("score").cast("double")).alias("__avg"),
                                                F.max("score").alias("__top"))
+    if drop_nonpositive:
+        stats = stats.where(F.col("__avg") > 0)
     rows = join_on_keys(comments.select("subreddit", "author", "score"), stats, ["subreddit"])
     rows = rows.where(F.col("score") == F.col("__top"))
     return rows.select("subreddit", "author",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakelab.functions.time import epoch_seconds_from_text
 from lakelab.sources.tables import read_table
-from lakelab.streaming.publish import committed_epochs, latest, publish
+from lakelab.streaming.publish import committed_epochs
 
 CURRENT_COLUMNS = ["id", "subreddit", "author", "created_at", "retrieved_on", "score", "body"]
 
@@ -66,19 +66,45 @@ def comments_latest_upsert_tables(spark: SparkSession, base_dir: str) -> DataFra
     return comments_latest_upsert(read_table(spark, base_dir, "comments"))
 
 
-def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> DataFrame:
+def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of stored comments into the current-version table at ``target``.
 
-    New ids are inserted and an existing row is replaced only by a winning
-    version. The merged table is written as version ``batch_id``; running the
-    same batch again rewrites the same version with the same rows, and a
-    stopped merge leaves no committed version, so a restart simply reruns it.
+    The batch is reduced to its own winning version per id and written as
+    ``target/batch=<id>``; the cost is proportional to the batch, not to the
+    table. Writing the same batch id again overwrites the same folder with the
+    same rows, and a stopped write leaves no commit marker, so a restart just
+    runs it again. Because the winning order is total, the current table does
+    not depend on batch boundaries or arrival order.
     """
-    previous = [e for e in committed_epochs(spark, target) if e < batch_id]
-    incoming = latest_versions(batch)
-    if previous:
-        current = spark.read.parquet(f"{target}/epoch={previous[-1]}")
-        incoming = latest_versions(current.drop("created_at").unionByName(
-            incoming.drop("created_at"), allowMissingColumns=True))
-    publish(incoming, target, batch_id)
-    return latest(spark, target).select(*CURRENT_COLUMNS)
+    latest_versions(batch).drop("created_at").write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+
+def current_table(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of every id: the newest compacted base plus the batches merged after it."""
+    bases = committed_epochs(spark, target, "base")
+    base_epoch = bases[-1] if bases else -1
+    parts = [f"{target}/base={base_epoch}"] if bases else []
+    parts += [f"{target}/batch={b}" for b in committed_epochs(spark, target, "batch") if b > base_epoch]
+    if not parts:
+        return spark.createDataFrame([], "id string, subreddit string, author string, created_at timestamp, "
+                                         "retrieved_on bigint, score bigint, body string")
+    rows = spark.read.parquet(*parts)
+    return latest_versions(rows).select(*CURRENT_COLUMNS)
+
+
+def compact(spark: SparkSession, target: str) -> int:
+    """Fold every merged batch into a new base; later reads scan one folder per id instead of many.
+
+    The base is named after the newest batch it contains, so compacting again
+    after a stop rewrites the same base. Older folders are left in place.
+    """
+    batches = committed_epochs(spark, target, "batch")
+    if not batches:
+        return -1
+    epoch = batches[-1]
+    bases = committed_epochs(spark, target, "base")
+    parts = ([f"{target}/base={bases[-1]}"] if bases else []) + [
+        f"{target}/batch={b}" for b in batches if not bases or b > bases[-1]]
+    latest_versions(spark.read.parquet(*parts)).drop("created_at").write.mode("overwrite") \
+        .parquet(f"{target}/base={epoch}")
+    return epoch

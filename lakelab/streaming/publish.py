@@ -15,20 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` (local, HDFS, object store), its Path and the JVM view."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_epochs(spark: SparkSession, target: str) -> list[int]:
-    fs, root, jvm = _fs(spark, target)
+def committed_epochs(spark: SparkSession, target: str, prefix: str = "epoch") -> list[int]:
+    """Numbers N of the ``<prefix>=N`` folders under ``target`` whose write committed."""
+    fs, root, jvm = hadoop_fs(spark, target)
     if not fs.exists(root):
         return []
     out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("epoch="):
+        if st.isDirectory() and name.startswith(prefix + "="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(int(name.split("=", 1)[1]))
     return sorted(out)

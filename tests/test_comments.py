@@ -31,6 +31,8 @@ def test_best_relative_author_known_answer(spark):
     got = sorted(C.best_relative_author(df).collect(), key=lambda r: (r[0], r[1]))
     assert [(r.subreddit, r.author) for r in got] == [("n", "d"), ("n", "e"), ("p", "b")]
     assert got[0].rel_score is None and got[2].rel_score == pytest.approx(1.5)
+    kept = [(r.subreddit, r.author) for r in C.best_relative_author(df, drop_nonpositive=True).collect()]
+    assert kept == [("p", "b")]
 
 
 def test_word_split_known_answer(spark):

@@ -104,5 +104,8 @@ def test_upsert_merge_is_order_free_and_idempotent(spark, odd):
     target = os.path.join(tempfile.mkdtemp(prefix="lakelab-upsert-"), "current")
     for i, p in enumerate(reversed(parts)):
         U.merge_batch(spark, target, p, i)
-    again = U.merge_batch(spark, target, parts[0], len(parts))
-    _same(again, U.comments_latest_upsert(comments))
+    U.merge_batch(spark, target, parts[0], len(parts))
+    _same(U.current_table(spark, target), U.comments_latest_upsert(comments))
+    U.compact(spark, target)
+    U.merge_batch(spark, target, parts[1], len(parts) + 1)
+    _same(U.current_table(spark, target), U.comments_latest_upsert(comments))
