@@ -113,25 +113,29 @@ def kalman_smooth_chunked(df: DataFrame, by: Sequence[str], seq: str, cols: Sequ
             out[name] = [np.asarray(v, dtype=float).ravel().tolist()]
         return pd.DataFrame(out)
 
-    elems = data.groupBy(*by, "__chunk").applyInPandas(chunk_element, elem_schema)
+    # The last chunk's element is never needed (nothing follows it), so a series
+    # that fits in one chunk skips this pass entirely.
+    elems = data.where(F.col("__chunk") < F.col("__last_chunk")).groupBy(*by, "__chunk") \
+        .applyInPandas(chunk_element, elem_schema)
 
     # 2. filtered state at the end of every earlier chunk (one small ordered pass per series)
     start_schema = T.StructType(key_fields + [T.StructField("__chunk", T.LongType()),
                                               T.StructField("__m_in", _ARR), T.StructField("__p_in", _ARR)])
 
     def prefix(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Elements exist for chunks 0..last-1; chunk c starts from the composition of chunks 0..c-1.
         pdf = pdf.sort_values("__chunk")
         acc = None
         rows = []
-        for row in pdf.itertuples(index=False):
+        for chunk_id, row in zip(pdf["__chunk"], pdf.itertuples(index=False)):
             e = (np.reshape(row.A, (k, k)), np.asarray(row.b), np.reshape(row.C, (k, k)),
                  np.asarray(row.eta), np.reshape(row.J, (k, k)))
-            rows.append((None, None) if acc is None else (acc[1].tolist(), acc[2].ravel().tolist()))
             acc = e if acc is None else _compose_filter(acc, e)
+            rows.append((int(chunk_id) + 1, acc[1].tolist(), acc[2].ravel().tolist()))
         out = {b: [pdf[b].iloc[0]] * len(rows) for b in by}
-        out["__chunk"] = pdf["__chunk"].astype("int64").tolist()
-        out["__m_in"] = [m for m, _ in rows]
-        out["__p_in"] = [p for _, p in rows]
+        out["__chunk"] = [c for c, _, _ in rows]
+        out["__m_in"] = [m for _, m, _ in rows]
+        out["__p_in"] = [p for _, _, p in rows]
         return pd.DataFrame(out)
 
     starts = elems.groupBy(*by).applyInPandas(prefix, start_schema)
@@ -168,7 +172,7 @@ def kalman_smooth_chunked(df: DataFrame, by: Sequence[str], seq: str, cols: Sequ
         out["__p"] = ps
         return out
 
-    filt = data.join(starts, by + ["__chunk"]).groupBy(*by, "__chunk").applyInPandas(forward, filt_schema)
+    filt = data.join(starts, by + ["__chunk"], "left").groupBy(*by, "__chunk").applyInPandas(forward, filt_schema)
     # Two passes read the filtered rows; a checkpoint in the shared folder keeps them from being recomputed.
     checkpoint_root(df.sparkSession)
     filt = filt.checkpoint()
@@ -188,7 +192,7 @@ def kalman_smooth_chunked(df: DataFrame, by: Sequence[str], seq: str, cols: Sequ
             if last_chunk and i == len(pdf) - 1:
                 ei, gi, li = np.zeros((k, k)), m, p
             else:
-                ei = p @ a.T @ np.linalg.pinv(a @ p @ a.T + q)
+                ei = np.linalg.solve(a @ p @ a.T + q, a @ p).T
                 gi, li = m - ei @ a @ m, p - ei @ a @ p
             if e is None:
                 e, g, l_ = ei, gi, li
@@ -199,22 +203,25 @@ def kalman_smooth_chunked(df: DataFrame, by: Sequence[str], seq: str, cols: Sequ
         out["E"], out["g"], out["L"] = [e.ravel().tolist()], [g.tolist()], [l_.ravel().tolist()]
         return pd.DataFrame(out)
 
-    selems = filt.groupBy(*by, "__chunk").applyInPandas(smooth_element, selem_schema)
+    # The first chunk's smoothing element is never needed (nothing precedes it).
+    selems = filt.where(F.col("__chunk") > 0).groupBy(*by, "__chunk").applyInPandas(smooth_element, selem_schema)
     end_schema = T.StructType(key_fields + [T.StructField("__chunk", T.LongType()),
                                             T.StructField("__xs_next", _ARR), T.StructField("__ps_next", _ARR)])
 
     def suffix_scan(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Elements exist for chunks 1..last; the state entering chunk c - 1 from the right is the
+        # composition of the elements of chunks c..last.
         pdf = pdf.sort_values("__chunk", ascending=False)
         nxt = None
         rows = []
-        for row in pdf.itertuples(index=False):
-            rows.append((None, None) if nxt is None else (nxt[0].tolist(), nxt[1].ravel().tolist()))
+        for chunk_id, row in zip(pdf["__chunk"], pdf.itertuples(index=False)):
             e, g, l_ = np.reshape(row.E, (k, k)), np.asarray(row.g), np.reshape(row.L, (k, k))
             nxt = (g, l_) if nxt is None else (e @ nxt[0] + g, e @ nxt[1] @ e.T + l_)
+            rows.append((int(chunk_id) - 1, nxt[0].tolist(), nxt[1].ravel().tolist()))
         out = {b: [pdf[b].iloc[0]] * len(rows) for b in by}
-        out["__chunk"] = pdf["__chunk"].astype("int64").tolist()
-        out["__xs_next"] = [x for x, _ in rows]
-        out["__ps_next"] = [p for _, p in rows]
+        out["__chunk"] = [c for c, _, _ in rows]
+        out["__xs_next"] = [x for _, x, _ in rows]
+        out["__ps_next"] = [p for _, _, p in rows]
         return pd.DataFrame(out)
 
     ends = selems.groupBy(*by).applyInPandas(suffix_scan, end_schema)
@@ -242,7 +249,7 @@ def kalman_smooth_chunked(df: DataFrame, by: Sequence[str], seq: str, cols: Sequ
             if x_next is None:
                 xs[i] = m
             else:
-                e = p @ a.T @ np.linalg.pinv(a @ p @ a.T + q)
+                e = np.linalg.solve(a @ p @ a.T + q, a @ p).T
                 xs[i] = m + e @ (x_next - a @ m)
             x_next = xs[i]
         out = pdf[keep].copy()
@@ -250,4 +257,4 @@ def kalman_smooth_chunked(df: DataFrame, by: Sequence[str], seq: str, cols: Sequ
             out[c + suffix] = xs[:, j]
         return out
 
-    return filt.join(ends, by + ["__chunk"]).groupBy(*by, "__chunk").applyInPandas(backward, out_schema)
+    return filt.join(ends, by + ["__chunk"], "left").groupBy(*by, "__chunk").applyInPandas(backward, out_schema)
