@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -41,11 +42,40 @@ def build_session(app: str = "lakelab", master: str | None = None, shuffle_parti
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; every timestamp in the tables is UTC."""
+    """Pin the session time zone to UTC (every timestamp in the tables is UTC) and make the
+    package importable by the Python workers that run its pandas UDFs."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_library(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors once per application, as ``--py-files`` would.
+
+    The pandas UDFs refer to functions of this package, so every Python worker
+    must be able to import it, whether or not it is installed on the cluster
+    nodes. The zip is built from the installed sources on the driver.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    zpath = os.path.join(tempfile.mkdtemp(prefix="lakelab-lib-"), "lakelab.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for f in sorted(files):
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(key)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
