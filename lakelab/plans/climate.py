@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelab.operators import ml
+from lakelab.session import checkpoint_root
 from lakelab.sources.tables import read_table
 
 ELEMENTS = ["tmax", "tmin", "prcp", "snow", "snwd"]
@@ -65,10 +66,11 @@ MODELS = [("bayes", "bayes", False), ("bayes_scaled", "bayes", True), ("knn", "k
 def city_model_accuracy(records: DataFrame) -> DataFrame:
     """Validation accuracy of nine classifiers, raw and standard-scaled."""
     train, valid = _split(records)
-    # Nine models read the same four frames; keep them in memory for the session of this job.
-    train, valid = train.persist(), valid.persist()
-    strain = ml.standard_scale(train, train, FEATURES).persist()
-    svalid = ml.standard_scale(train, valid, FEATURES).persist()
+    # Nine models read the same four frames: write them once to the shared checkpoint folder.
+    checkpoint_root(records.sparkSession)
+    train, valid = train.checkpoint(), valid.checkpoint()
+    strain = ml.standard_scale(train, train, FEATURES).checkpoint()
+    svalid = ml.standard_scale(train, valid, FEATURES).checkpoint()
     n_train = train.count()
     out = None
     for name, model, scaled in MODELS:
