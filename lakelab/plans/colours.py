@@ -93,7 +93,7 @@ def colour_model_comparison(samples: DataFrame) -> DataFrame:
             pred = ml.fit_classifier(train, cols, "Label", model).predict(valid)
             results.append(ml.accuracy(pred, "Label").select(
                 F.lit(mname).alias("model"), F.lit(fname).alias("features"), "n_valid", "accuracy"))
-        knn = ml.knn_predict(train, valid, cols, "Label", KNN_NEIGHBOURS, "sample_id", "sample_id")
+        knn = ml.knn_predict_grid(train, valid, cols, "Label", KNN_NEIGHBOURS, "sample_id", "sample_id")
         pred = valid.select("sample_id", "Label").join(knn, "sample_id", "left")
         results.append(ml.accuracy(pred, "Label").select(
             F.lit("knn").alias("model"), F.lit(fname).alias("features"), "n_valid", "accuracy"))

@@ -66,6 +66,27 @@ def test_knn_matches_brute_force(spark):
         assert got[i] == best
 
 
+def test_grid_knn_matches_brute_force(spark):
+    rng = np.random.default_rng(9)
+    tr = np.round(rng.uniform(0, 1, size=(400, 3)), 2)
+    tr[:60] = tr[0]  # a block of identical training points
+    te = np.round(rng.uniform(-0.1, 1.1, size=(150, 3)), 2)
+    labels = np.where(tr[:, 0] + tr[:, 1] > 1, "p", np.where(tr[:, 2] > 0.5, "q", "r"))
+    train = spark.createDataFrame([(i, str(labels[i]), *map(float, tr[i])) for i in range(len(tr))],
+                                  "tid long, lab string, x double, y double, z double")
+    test = spark.createDataFrame([(i, *map(float, te[i])) for i in range(len(te))],
+                                 "qid long, x double, y double, z double")
+    for k in (1, 5, 20):
+        got = {r.qid: r.predicted for r in ml.knn_predict_grid(train, test, ["x", "y", "z"], "lab", k, "tid",
+                                                                 "qid").collect()}
+        assert len(got) == len(te)
+        for i, q in enumerate(te):
+            d = np.sqrt(((tr - q) ** 2).sum(1))
+            idx = np.lexsort((np.arange(len(tr)), d))[:k]
+            vals, counts = np.unique(labels[idx], return_counts=True)
+            assert got[i] == sorted(zip(-counts, vals))[0][1], (k, i)
+
+
 def test_colour_models_beat_chance(spark, large):
     rows = CO.colour_model_comparison_tables(spark, large).collect()
     assert {(r.model, r.features) for r in rows} == {(m, f) for m in ("bayes", "knn", "forest")
