@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelab.session import checkpoint_root
+from lakelab.session import checkpoint_root, ship_library
 
 _ARR = T.ArrayType(T.DoubleType())
 
@@ -73,6 +73,7 @@ def kalman_smooth_chunked(df: DataFrame, by: Sequence[str], seq: str, cols: Sequ
     NULL or NaN values count as missing. Returns every input column with the
     smoothed values replacing ``cols`` (or added as ``<col><suffix>``).
     """
+    ship_library(df.sparkSession)
     by, cols = list(by), list(cols)
     k = len(cols)
     a = np.asarray(transition, dtype=float)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelab.session import checkpoint_root
+from lakelab.session import checkpoint_root, ship_library
 
 SPLIT_SEED = 42
 VALID_FRACTION = 0.25
@@ -149,6 +149,7 @@ def knn_predict(train: DataFrame, test: DataFrame, features: Sequence[str], labe
     is ever materialised. Distance ties go to the smaller training key; a
     tied vote goes to the smallest label.
     """
+    ship_library(train.sparkSession)
     n_train = max(1, train.count())
     n_test = max(1, test.count())
     tb = max(1, math.ceil(n_train / block_rows))

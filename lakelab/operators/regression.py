@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelab.functions import distributions as D
+from lakelab.session import ship_library
 
 
 def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -18,6 +19,7 @@ def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataF
     for slope = 0, from t = r*sqrt((n-2)/(1-r^2)) on n-2 degrees of freedom).
     Fewer than three rows or a constant x give NULL statistics.
     """
+    ship_library(df.sparkSession)
     g = df.groupBy(*by) if by else df.groupBy()
     xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
     agg = g.agg(F.regr_count(yc, xc).alias("n"), F.regr_sxx(yc, xc).alias("sxx"),

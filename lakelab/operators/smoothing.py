@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from lakelab.session import ship_library
 
 
 # ---------------------------------------------------------------- LOWESS (numeric core)
@@ -109,6 +110,7 @@ def lowess_fit(x: np.ndarray, y: np.ndarray, frac: float, iters: int = 3,
 def lowess_by_series(df: DataFrame, by: Sequence[str], x: str, y: str, frac: float, iters: int = 3,
                      out: str = "smoothed") -> DataFrame:
     """LOWESS of every series (rows sharing ``by``), returned beside each input row."""
+    ship_library(df.sparkSession)
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType())])
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -176,6 +178,7 @@ def kalman_by_series(df: DataFrame, by: Sequence[str], order: str, cols: Sequenc
     NULL or NaN values count as missing. The smoothed values replace ``cols``
     (or are added as ``<col><suffix>`` when a suffix is given).
     """
+    ship_library(df.sparkSession)
     cols = list(cols)
     out_fields = list(df.schema.fields)
     names = [f.name for f in out_fields]
@@ -239,6 +242,7 @@ def anchor_lowess(df: DataFrame, by: Sequence[str], seq: str, x: str, y: str, fr
     per chunk, so the result approximates the exact smoother; the fitting
     cost drops from n * r to anchors * r.
     """
+    ship_library(df.sparkSession)
     counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
     with_n = df.join(counts, list(by))
     r = F.greatest(F.floor(F.col("__n") * F.lit(frac)), F.lit(2)).cast("long")
