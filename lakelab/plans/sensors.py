@@ -104,6 +104,31 @@ def lowess_smooth_temperature_tables(spark: SparkSession, base_dir: str) -> Data
     return lowess_temperature(_sysinfo(spark, base_dir))
 
 
+# Robust z-score above which a reading counts as an anomaly, and the factor that turns a
+# median absolute deviation into a normal-consistent standard deviation.
+ANOMALY_Z = 3.0
+MAD_TO_SD = 1.4826
+
+
+def temperature_anomalies(readings: DataFrame, z: float = ANOMALY_Z, frac: float = LOWESS_FRACTION) -> DataFrame:
+    """Readings whose temperature departs from the host's LOWESS curve by more than ``z`` robust deviations.
+
+    The robust deviation is 1.4826 x the median absolute residual of the host,
+    taken from a mergeable quantile sketch, so a busy host is summarised
+    map-side. Hosts whose residuals are all 0 flag nothing.
+    """
+    sm = lowess_temperature(readings, frac).withColumn("residual", F.col("temperature") - F.col("smoothed"))
+    scale = sm.groupBy("host").agg(
+        (F.percentile_approx(F.abs("residual"), 0.5, 10_000) * F.lit(MAD_TO_SD)).alias("__scale"))
+    out = sm.join(scale, "host").withColumn("robust_z", F.try_divide(F.col("residual"), F.col("__scale")))
+    return out.where(F.abs(F.col("robust_z")) > z).select(
+        "host", "timestamp", "temperature", "smoothed", "residual", "robust_z")
+
+
+def temperature_anomalies_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return temperature_anomalies(_sysinfo(spark, base_dir))
+
+
 def kalman_cpu(readings: DataFrame) -> DataFrame:
     """Kalman filter and RTS smoother of each host's four CPU channels with the fixed model.
 

@@ -147,3 +147,17 @@ def test_chunked_exact_kalman_equals_sequential(spark, medium):
     assert len(got) == len(exact)
     for c in S.CPU_STATE:
         assert np.allclose(got[c].to_numpy(), exact[c].to_numpy(), rtol=1e-7, atol=1e-7)
+
+
+def test_temperature_anomalies_against_pandas(spark, medium):
+    got = S.temperature_anomalies_tables(spark, medium).toPandas()
+    sm = S.lowess_smooth_temperature_tables(spark, medium).toPandas()
+    sm["residual"] = sm.temperature - sm.smoothed
+    for host, g in sm.groupby("host"):
+        r = np.sort(np.abs(g.residual.to_numpy()))
+        flagged = got[got.host == host]
+        scale_lo = 1.4826 * r[max(0, int(np.ceil(len(r) / 2)) - 2)]
+        scale_hi = 1.4826 * r[min(len(r) - 1, int(np.ceil(len(r) / 2)))]
+        sure = g[np.abs(g.residual) > 3 * scale_hi]
+        maybe = g[np.abs(g.residual) > 3 * scale_lo]
+        assert set(sure.timestamp) <= set(flagged.timestamp) <= set(maybe.timestamp)
