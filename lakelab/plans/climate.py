@@ -117,7 +117,8 @@ def cluster_profile(records: DataFrame) -> DataFrame:
     """Rows of each city in each cluster, zero-filled over every (city, cluster)."""
     km = city_weather_kmeans(records)
     counts = km.groupBy("city", "cluster").agg(F.count(F.lit(1)).alias("count"))
-    grid = km.select("city").distinct().select(
+    # Every labelled city appears, even one whose rows all lack a feature (it then counts 0 everywhere).
+    grid = records.where(F.col("city").isNotNull()).select("city").distinct().select(
         "city", F.explode(F.sequence(F.lit(0), F.lit(CLUSTERS - 1))).alias("cluster"))
     return grid.join(counts, ["city", "cluster"], "left").select(
         "city", "cluster", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
