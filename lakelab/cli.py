@@ -23,6 +23,7 @@ JOBS = {
     "pagecounts_ingest": (pagecounts.pagecounts_ingest_job, ["input_dir", "output_dir"]),
     "observation_etl": (weather.observation_etl_job, ["input_dir", "output_dir"]),
     "monthly_precip_totals": (weather.monthly_precip_totals_job, ["input_path", "totals_out", "counts_out"]),
+    "access_log_ingest": (logs.access_log_ingest_job, ["input_dir", "output_dir"]),
     "log_correlation": (logs.log_correlation_job, ["input_dir"]),
     "sysinfo_ingest": (sensors.sysinfo_ingest_job, ["input_path", "output_dir"]),
     "gpx_ingest": (walks.gpx_ingest_job, ["input_dir", "output_dir"]),

@@ -40,6 +40,13 @@ def access_log_ingest_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return access_log_ingest(read_table(spark, base_dir, "access_log"))
 
 
+def access_log_ingest_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Read log files as text lines, keep the matching request lines and write (hostname, bytes) as Parquet."""
+    result = access_log_ingest(read_text_lines(spark, input_dir))
+    result.write.mode("overwrite").parquet(output_dir)
+    return result
+
+
 def host_totals(requests: DataFrame) -> DataFrame:
     """Requests and total bytes per host."""
     return requests.groupBy("hostname").agg(F.count(F.lit(1)).alias("requests"),

@@ -68,3 +68,15 @@ def test_bin_report_job_two_sorted_files(spark, tmp_out):
         .csv(os.path.join(tmp_out, "out")).collect()
     assert sorted(r.bin for r in got if r.bin is not None) == list(range(-9, 10))
     assert sum(r.n for r in got) == pts.count()
+
+
+def test_access_log_job_reads_text(spark, odd, tmp_out):
+    from lakelab.plans import logs as L
+    src = os.path.join(tmp_out, "logs")
+    read_table(spark, odd, "access_log").write.mode("overwrite").text(src)
+    got = L.access_log_ingest_job(spark, src, os.path.join(tmp_out, "out"))
+    back = spark.read.parquet(os.path.join(tmp_out, "out"))
+    # Text files end lines at CR as well as LF, so lines with a trailing CR come back without it.
+    want = L.access_log_ingest(spark.read.text(src))
+    assert rows(back.toPandas()) == rows(want.toPandas())
+    assert got.count() >= L.access_log_ingest_tables(spark, odd).count()
