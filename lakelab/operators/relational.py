@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakelab.session import checkpoint_root
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -125,3 +127,29 @@ def describe(value: str, prefix: str) -> list[Column]:
         F.min(v).alias(f"min_{prefix}"),
         F.max(v).alias(f"max_{prefix}"),
     ]
+
+
+def running_sum_before(df: DataFrame, by: Sequence[str], order: str, value: str, out: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Sum of ``value`` over the rows of the same ``by`` group that come strictly before each row by ``order``.
+
+    ``order`` must be unique within a group (for example a distinct value
+    after aggregation). The rows are range-partitioned on (by, order) and
+    written once to the checkpoint folder, so partition numbers are fixed;
+    each partition then sums locally, and the partitions' totals, a table of
+    at most (partitions x groups) rows, give every partition its offset. No
+    task holds more than one range partition of a group.
+    """
+    by = list(by)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(b) for b in by], F.col(order)) \
+        .withColumn("__part", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("__part", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__local", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    totals = ranged.groupBy("__part", *by).agg(F.sum(value).alias("__t"))
+    before = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__off", F.coalesce(F.sum("__t").over(before), F.lit(0))).drop("__t")
+    joined = join_on_keys(local, offsets, ["__part"] + by)
+    return joined.withColumn(out, F.col("__local") + F.col("__off")).drop("__part", "__local", "__off")

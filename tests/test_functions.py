@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from lakelab.functions.text import hour_stamp, hour_timestamp
 from lakelab.functions.time import epoch_seconds_from_text, is_weekend, iso_week, iso_year, utc_date_from_epoch

@@ -4,7 +4,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lakelab.plans import comments as C
 from lakelab.plans import logs as L
 from lakelab.plans import pagecounts as P
 from lakelab.plans import upsert as U
