@@ -111,3 +111,22 @@ def test_sync_and_cleanup_run(spark, medium):
     docs = W.gpx_export_tables(spark, medium).collect()
     for d in docs:
         ET.fromstring(d.gpx.split("?>", 1)[1])
+
+
+def test_gpx_export_round_trip(spark, odd):
+    from pyspark.sql import functions as F
+
+    from lakelab.sources.gpx import gpx_documents, gpx_points
+    pts = W.gpx_ingest_tables(spark, odd).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    docs = gpx_documents(pts, with_time=True)
+    back = gpx_points(docs, "gpx", "walk_id")
+    a = pts.select("walk_id", "lat", "lon", F.date_trunc("second", "point_time").alias("t")).toPandas()
+    b = back.select("walk_id", "lat", "lon", F.col("point_time").alias("t")).toPandas()
+    a = a.sort_values(["walk_id", "t", "lat", "lon"]).reset_index(drop=True)
+    b = b.sort_values(["walk_id", "t", "lat", "lon"]).reset_index(drop=True)
+    assert len(a) == len(b)
+    assert (a.walk_id == b.walk_id).all()
+    assert ((a.lat - b.lat).abs() < 1e-9).all() and ((a.lon - b.lon).abs() < 1e-9).all()
+    assert ((a.t == b.t) | (a.t.isna() & b.t.isna())).all()
+    plain = gpx_documents(pts, with_time=False).first().gpx
+    assert "<time>" not in plain and 'lat="' in plain
