@@ -130,3 +130,52 @@ def test_gpx_export_round_trip(spark, odd):
     assert ((a.t == b.t) | (a.t.isna() & b.t.isna())).all()
     plain = gpx_documents(pts, with_time=False).first().gpx
     assert "<time>" not in plain and 'lat="' in plain
+
+
+def _round4(us):
+    """Nearest multiple of 4 s in microseconds, halves to even (reference arithmetic for the test)."""
+    w = 4_000_000
+    q, r = divmod(us, w)
+    if 2 * r > w or (2 * r == w and q % 2 == 1):
+        q += 1
+    return q * w
+
+
+def test_sensor_sync_matches_pandas(spark, odd):
+    import pandas as pd
+    sensors = read_table(spark, odd, "walk_sensors").toPandas()
+    offsets = {r.walk_id: r.best_offset for r in W.best_clock_offset_tables(spark, odd).collect()}
+    pts = W.gpx_ingest_tables(spark, odd).toPandas()
+    got = W.sensor_sync_tables(spark, odd).toPandas()
+
+    def us(ts):
+        t = pd.Timestamp(ts)
+        if t.tzinfo is not None:
+            t = t.tz_convert("UTC").tz_localize(None)
+        return int(t.value // 1000)
+
+    want = []
+    for walk, g in sensors.groupby("walk_id"):
+        off = offsets.get(walk)
+        if off is None or pd.isna(off):
+            continue
+        acc = g[(g.source == "accl") & g.timestamp.notna() & g.x.notna()].copy()
+        acc["b"] = [_round4(us(t)) for t in acc.timestamp]
+        accm = acc.groupby("b").x.mean()
+        start = min(accm.index)
+        ph = g[(g.source == "phone") & g.elapsed.notna()].copy()
+        ph["b"] = [_round4(start + int(round(e * 1e6)) + int(round(off * 10)) * 100_000) for e in ph.elapsed]
+        phm = ph.groupby("b")[["gFx", "Bx", "By"]].mean()
+        gp = pts[(pts.walk_id == walk) & pts.point_time.notna()].copy()
+        gp["b"] = [_round4(us(t)) for t in gp.point_time]
+        gpm = gp.groupby("b")[["lat", "lon"]].mean()
+        for b in sorted(set(accm.index) & set(phm.index) & set(gpm.index)):
+            row = (gpm.loc[b, "lat"], gpm.loc[b, "lon"], phm.loc[b, "Bx"], phm.loc[b, "By"], phm.loc[b, "gFx"], accm[b])
+            if not any(pd.isna(v) for v in row):
+                want.append((walk, b, row[0], row[1], row[2], row[3]))
+    got_rows = sorted((r.walk_id, us(r.datetime), r.lat, r.lon, r.Bx, r.By) for r in got.itertuples())
+    want = sorted(want)
+    assert len(got_rows) == len(want)
+    for a, b in zip(got_rows, want):
+        assert a[:2] == b[:2]
+        assert all(abs(x - y) < 1e-9 for x, y in zip(a[2:], b[2:]))
