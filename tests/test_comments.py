@@ -120,3 +120,36 @@ def test_weekend_normality_matches_operator(spark, medium):
     wd = normality_k2(d.where(~F.col("is_weekend")).withColumn("key", F.lit(1)), ["key"], "comment_count").first()
     assert got[("canada", "weekday")].days == wd.n
     assert got[("canada", "weekday")].k2_statistic == pytest.approx(wd.k2, rel=1e-12)
+
+
+def test_weekend_effect_statistics_by_hand(spark, medium):
+    import numpy as np
+    got = {r.test: r for r in C.weekend_effect_tables(spark, medium).collect()}
+    d = C.study_daily_counts(read_table(spark, medium, "comments")).where(F.col("subreddit") == "canada") \
+        .select("date", "comment_count", "is_weekend").toPandas()
+    wd = d[~d.is_weekend].comment_count.to_numpy(float)
+    we = d[d.is_weekend].comment_count.to_numpy(float)
+
+    def t_stat(a, b):
+        n1, n2 = len(a), len(b)
+        s2 = ((n1 - 1) * a.var(ddof=1) + (n2 - 1) * b.var(ddof=1)) / (n1 + n2 - 2)
+        return (a.mean() - b.mean()) / math.sqrt(s2 * (1 / n1 + 1 / n2))
+
+    def levene(a, b):
+        za, zb = np.abs(a - np.median(a)), np.abs(b - np.median(b))
+        allz = np.concatenate([za, zb])
+        n, k = len(allz), 2
+        ssb = len(za) * (za.mean() - allz.mean()) ** 2 + len(zb) * (zb.mean() - allz.mean()) ** 2
+        ssw = ((za - za.mean()) ** 2).sum() + ((zb - zb.mean()) ** 2).sum()
+        return (ssb / (k - 1)) / (ssw / (n - k))
+
+    assert got["raw_ttest"].statistic == pytest.approx(t_stat(wd, we), rel=1e-9)
+    assert got["raw_levene"].statistic == pytest.approx(levene(wd, we), rel=1e-9)
+    assert got["sqrt_levene"].statistic == pytest.approx(levene(np.sqrt(wd), np.sqrt(we)), rel=1e-9)
+    iso = d.assign(y=[x.isocalendar()[0] for x in d.date], w=[x.isocalendar()[1] for x in d.date])
+    weekly = iso.groupby(["y", "w", "is_weekend"]).comment_count.mean().reset_index()
+    a = weekly[~weekly.is_weekend].comment_count.to_numpy(float)
+    b = weekly[weekly.is_weekend].comment_count.to_numpy(float)
+    assert got["weekly_ttest"].statistic == pytest.approx(t_stat(a, b), rel=1e-9)
+    u = sum((x > y) + 0.5 * (x == y) for x in a for y in b)
+    assert got["weekly_utest"].statistic == pytest.approx(u, rel=1e-12)
