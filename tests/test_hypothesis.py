@@ -120,3 +120,23 @@ def test_ab_report_shape(spark, medium):
                                                       for t in ("login_mannwhitney", "search_chi2")}
     for r in rows:
         assert r.p_value is None or 0 <= r.p_value <= 1
+
+
+def test_ab_report_by_hand(spark, medium):
+    from lakelab.sources.tables import read_table
+    got = {(r.population, r.test): r for r in A.ab_report_tables(spark, medium).collect()}
+    s = read_table(spark, medium, "searches").toPandas()
+    s["new"] = s.uid % 2 == 1
+    instructor = s.is_instructor.map(lambda v: v is True)
+    for pop, rows in (("all", s), ("instructors", s[instructor])):
+        lc = rows[rows.login_count.notna()]
+        a = lc[lc.new].login_count.to_numpy(float)
+        b = lc[~lc.new].login_count.to_numpy(float)
+        u1 = ((a[:, None] > b[None, :]).sum() + 0.5 * (a[:, None] == b[None, :]).sum())
+        assert got[(pop, "login_mannwhitney")].statistic == pytest.approx(u1, rel=1e-12)
+        cells = [((rows.new == n) & (rows.search_count > 0)).sum() if k else
+                 ((rows.new == n) & (rows.search_count == 0)).sum() for n in (True, False) for k in (1, 0)]
+        o = np.array(cells, float).reshape(2, 2)
+        e = o.sum(1)[:, None] * o.sum(0)[None, :] / o.sum()
+        chi2 = (np.maximum(np.abs(o - e) - 0.5, 0) ** 2 / e).sum()
+        assert got[(pop, "search_chi2")].statistic == pytest.approx(chi2, rel=1e-9)
