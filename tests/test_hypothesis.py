@@ -127,7 +127,7 @@ def test_ab_report_by_hand(spark, medium):
     got = {(r.population, r.test): r for r in A.ab_report_tables(spark, medium).collect()}
     s = read_table(spark, medium, "searches").toPandas()
     s["new"] = s.uid % 2 == 1
-    instructor = s.is_instructor.map(lambda v: v is True)
+    instructor = s.is_instructor.map(lambda v: bool(v) if v is not None and v == v else False)
     for pop, rows in (("all", s), ("instructors", s[instructor])):
         lc = rows[rows.login_count.notna()]
         a = lc[lc.new].login_count.to_numpy(float)
