@@ -24,10 +24,17 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
 
 
-def bucket_count(docs: DataFrame, total_bytes: int) -> int:
-    """Hash ranges: several for each shuffle partition, and more once a range would pass BUCKET_KEYS hashes."""
+def bucket_bits(docs: DataFrame, total_bytes: int) -> int:
+    """How many leading bits of a hash name its bucket: several buckets for each shuffle partition, and
+    more once a bucket would pass BUCKET_KEYS hashes."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(4 * parts, total_bytes // (5 * BUCKET_KEYS))
+    return max(3 * parts, total_bytes // (5 * BUCKET_KEYS)).bit_length()
+
+
+def block_count(docs: DataFrame, total_bytes: int) -> int:
+    """Blocks of about BLOCK_BYTES of text, and at least one for each shuffle partition unless the table is tiny."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(parts if total_bytes > parts << 16 else 4, total_bytes // BLOCK_BYTES + 1)
 
 
 def distinct(keys: np.ndarray) -> np.ndarray:
@@ -42,14 +49,13 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return distinct(keys[1:][keys[1:] == keys[:-1]])
 
 
-def cut_by_bucket(block: int, keys: np.ndarray, n_buckets: int, **more: np.ndarray) -> pa.Table:
-    """Sorted hashes as one row for each of ``n_buckets`` equal hash ranges, with parallel arrays cut alike."""
-    width = 2**64 // n_buckets + 1
-    at = np.searchsorted(keys, np.arange(n_buckets, dtype=np.uint64) * np.uint64(width))
-    ends = np.append(at[1:], len(keys))
+def cut_by_bucket(block: int, hashes: np.ndarray, bits: int, **columns: np.ndarray) -> pa.Table:
+    """Sorted hashes as one row for each of ``2 ** bits`` equal hash ranges; ``columns`` holds arrays to cut alike."""
+    at = np.searchsorted(hashes, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    ends = np.append(at[1:], len(hashes))
     full = np.flatnonzero(ends > at)
     data = {"bucket": pa.array(full, pa.int64()), "block": pa.array(np.full(len(full), block), pa.int64())}
-    for name, values in {"keys": keys, **more}.items():
+    for name, values in (columns or {"keys": hashes}).items():
         data[name] = pa.array([values[at[k]:ends[k]].tobytes() for k in full], pa.binary())
     return pa.table(data)
 

@@ -48,9 +48,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     total = blocks.text_bytes(docs)
-    n_buckets = blocks.bucket_count(docs, total)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(parts if total > parts * (1 << 16) else 4, total // blocks.BLOCK_BYTES + 1)
+    bits, n_blocks = blocks.bucket_bits(docs, total), blocks.block_count(docs, total)
     cuts = docs.where("doc_id IS NOT NULL").approxQuantile(
         "doc_id", [k / n_blocks for k in range(1, n_blocks)], 0.2 / n_blocks)
     splits = [-float("inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
@@ -62,7 +60,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
 
     def send(block: int, docs: pa.Table) -> pa.Table:
         *_, keys, valid = _windows(docs["text"] if block >= 0 else docs["text"][:0], length)
-        return blocks.cut_by_bucket(block, blocks.distinct(keys[valid]), n_buckets)
+        return blocks.cut_by_bucket(block, blocks.distinct(keys[valid]), bits)
 
     def answer(rows: pa.Table) -> pa.Table:
         """To each block, those of its hashes that a block with smaller ids sent too."""
