@@ -18,7 +18,6 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lakelab.llm import blocks
@@ -96,22 +95,22 @@ def linked_groups(sets: list[np.ndarray], labels: np.ndarray, queries: np.ndarra
     return labels
 
 
-def _alone(rows: DataFrame) -> DataFrame:
-    """Rows for a first search: every document is a query and a group of its own."""
-    return rows.selectExpr("piece", "id", "CAST(NULL AS BIGINT) AS label", "true AS query", "keys")
+def _searched(asked: DataFrame, index: DataFrame | None, percent: int) -> DataFrame:
+    """(a, b): the documents of each piece with the label of their group after a search.
 
-
-def _searched(rows: DataFrame, percent: int) -> DataFrame:
-    """(a, b): each document of a piece with the smallest of its group there.
-
-    ``rows`` has piece, id, label (the document's group so far, null if it has none), query and keys.
+    Both tables have piece, id, keys and, unless every document is a group of its own, label. Documents of
+    ``asked`` look for links to one another and to the documents of ``index``.
     """
-    def search(table: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-        labels = pc.coalesce(table["label"], table["id"]).to_numpy()
-        groups = linked_groups(sets, labels, table["query"].to_numpy(), percent)
-        return pa.table({"a": table["id"], "b": pa.array(groups, pa.int64())})
-    return rows.groupBy("piece").applyInArrow(search, "a long, b long")
+    def search(asked: pa.Table, index: pa.Table | None = None) -> pa.Table:
+        rows = pa.concat_tables([asked, index]) if index else asked
+        sets = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
+        groups = rows["label" if "label" in rows.column_names else "id"].to_numpy()
+        if len(asked):
+            groups = linked_groups(sets, groups, np.arange(len(sets)) < len(asked), percent)
+        return pa.table({"a": rows["id"], "b": pa.array(groups, pa.int64())})
+    if index is None:
+        return asked.groupBy("piece").applyInArrow(lambda rows: search(rows), "a long, b long")
+    return asked.groupBy("piece").cogroup(index.groupBy("piece")).applyInArrow(search, "a long, b long")
 
 
 def _shingled(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -219,11 +218,11 @@ def similar_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
         F.when(F.col("n") <= piece // 2, F.lit(0)).otherwise(F.ceil(F.col("n") * 2 / piece)).alias("pieces"))
     rows = sets.select("id", "own", "keys").join(placed, "id").withColumn(
         "piece", F.when(F.col("pieces") == 0, F.struct(F.lit(-1).cast("long").alias("shard"), F.pmod(
-            F.xxhash64("component"), F.lit(bins)).alias("part"), F.lit(0).cast("long").alias("block"))).otherwise(
+            F.xxhash64("component"), F.lit(bins)).alias("part"), F.lit(-1).cast("long").alias("block"))).otherwise(
             F.struct(F.col("component").alias("shard"), F.pmod(F.xxhash64("id"), "pieces").alias("part"),
-                     F.lit(0).cast("long").alias("block"))))
+                     F.lit(-1).cast("long").alias("block"))))
     if large.isEmpty():
-        links = _searched(_alone(rows), percent)
+        links = _searched(rows.select("piece", "id", "keys"), None, percent)
     else:
         links = _large_shards(stored(rows, "pieces"), piece, percent)
     groups = connected_components(links)
@@ -239,33 +238,30 @@ def _large_shards(rows: DataFrame, piece: int, percent: int) -> DataFrame:
 
     Each piece of a large shard also gets the shard's hubs, the documents with the
     fewest shingles of their own, which tie the pieces' groups together. Documents
-    outside the shard's largest group then look for links in every piece.
+    outside the shard's largest group then look for links in every piece. A document may
+    stand in a piece twice; its rows have one label, so it is never compared with itself.
     """
     large = rows.where("pieces > 0")
     central = Window.partitionBy("component").orderBy("own", "id")
-    hubs = large.select("component", "pieces", "id", F.row_number().over(central).alias("place")).where(
-        F.col("place") <= HUBS)
-    extra = hubs.join(rows.select("id", "keys"), "id").select(
-        F.explode(F.expr("transform(sequence(0L, pieces - 1), p -> struct(component AS shard, p AS part, 0L AS block))"))
-        .alias("piece"), "id", "keys").join(rows.select("piece", "id"), ["piece", "id"], "left_anti")
-    first = stored(_searched(_alone(rows).union(_alone(extra)), percent), "links")
-    members = large.select("component", "pieces", "id", "piece", "keys")
+    hubs = large.select("component", "id", F.row_number().over(central).alias("place")).where(
+        F.col("place") <= HUBS).drop("place")
+    parts = large.select("component", "piece").distinct()
+    extra = hubs.join(rows.select("id", "keys"), "id").join(parts, "component").select("piece", "id", "keys")
+    first = stored(_searched(rows.select("piece", "id", "keys"), stored(extra, "hubs"), percent), "links")
+    members = large.select("component", "id", "piece", "keys")
     groups = connected_components(first.join(members.select(F.col("id").alias("a")), "a", "left_semi"))
-    members = stored(members.join(groups.select(F.col("node").alias("id"), F.col("component").alias("label")), "id"),
-                     "members")
-    main = members.groupBy("component", "label").agg(F.count("*").alias("n")).groupBy("component").agg(
+    groups = stored(groups.select(F.col("node").alias("id"), F.col("component").alias("label")).join(
+        members.select("id", "component"), "id"), "groups")
+    main = groups.groupBy("component", "label").agg(F.count("*").alias("n")).groupBy("component").agg(
         F.max(F.struct("n", "label")).alias("m")).select("component", F.col("m.label").alias("main"))
-    rest = members.join(main, "component").where("label <> main").drop("main", "piece")
-    blocks_of = rest.groupBy("component").agg(F.ceil(F.count("*") * 2 / piece).alias("blocks"))
-    rest = rest.join(blocks_of, "component").withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), "blocks"))
-    asked = rest.select(F.explode(F.expr(
-        "transform(sequence(0L, pieces - 1), p -> struct(component AS shard, p AS part, block))")).alias("piece"),
-        "id", "label", F.lit(True).alias("query"), "keys")
-    index = members.join(blocks_of, "component").select(F.explode(F.expr(
-        "transform(sequence(0L, blocks - 1), b -> struct(piece.shard AS shard, piece.part AS part, b AS block))"))
-        .alias("piece"), "id", "label", F.lit(False).alias("query"), "keys")
-    index = index.join(asked.select("piece", "id"), ["piece", "id"], "left_anti")
-    return first.union(_searched(asked.union(index), percent))
+    rest = groups.join(main, "component").where("label <> main").select("component", "id", "label")
+    count = rest.groupBy("component").agg(F.ceil(F.count("*") * 2 / piece).alias("blocks"))
+    rest = stored(rest.join(count, "component").withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), "blocks")), "rest")
+    meeting = F.struct("piece.shard", "piece.part", "block").alias("piece")
+    asked = rest.join(members.select("id", "keys"), "id").join(parts, "component").select(meeting, "id", "label", "keys")
+    index = members.join(groups.select("id", "label"), "id").join(
+        rest.select("component", "block").distinct(), "component").select(meeting, "id", "label", "keys")
+    return first.union(_searched(stored(asked, "queries"), index, percent))
 
 
 def similar_documents_tables(spark: SparkSession, folder: str) -> DataFrame:
