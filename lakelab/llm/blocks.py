@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 BUCKET_KEYS = 1 << 20
 
 
@@ -100,15 +100,20 @@ def with_answers(docs: DataFrame, send: Callable[[int, pa.Table], pa.Table], sen
     return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finishing, schema)
 
 
-def by_batch(batches: Iterator[pa.RecordBatch], work: Callable[[pa.RecordBatch], pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Apply ``work`` to slices of at most BLOCK_BYTES of text, or to single rows that are longer."""
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most half of BLOCK_BYTES of text, or of single rows that are longer."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column("text")).fill_null(0).to_pylist()
         at, size = 0, 0
-        for k, s in enumerate(sizes):
+        for k, s in enumerate(pc.binary_length(batch.column("text")).fill_null(0).to_pylist()):
             if k > at and size + s > BLOCK_BYTES // 2:
-                yield from work(batch.slice(at, k - at)).to_batches()
+                yield batch.slice(at, k - at)
                 at, size = k, 0
             size += s
         if at < batch.num_rows:
-            yield from work(batch.slice(at)).to_batches()
+            yield batch.slice(at)
+
+
+def by_batch(batches: Iterator[pa.RecordBatch], work: Callable[[pa.RecordBatch], pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Apply ``work`` to small batches."""
+    for batch in slices(batches):
+        yield from work(batch).to_batches()

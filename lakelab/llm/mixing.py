@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from lakelab.llm.blocks import slices
 from lakelab.llm.components import stored
 from lakelab.llm.hashing import hash_spans, mix, string_buffers, word_spans
 from lakelab.session import prepare
@@ -66,7 +67,7 @@ def learn_domains(labelled: DataFrame, domains: list[str], sample: int = SAMPLE_
 
     def counted(batches):
         total = np.zeros((len(domains), BINS + 1), np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             label = np.array([domains.index(d) for d in batch.column("domain").to_pylist()], int)
             owner, bins, _ = _bins(batch.column("text"))
             np.add.at(total, (label[owner], bins), 1)
@@ -88,7 +89,7 @@ def learn_domains(labelled: DataFrame, domains: list[str], sample: int = SAMPLE_
     model = DomainModel(domains, weights.astype(np.float32), np.log(number[:, 0] / number.sum()), 0.0)
 
     def tested(batches):
-        for batch in batches:
+        for batch in slices(batches):
             label = np.array([domains.index(d) for d in batch.column("domain").to_pylist()], int)
             evidence, _ = model.evidence(batch.column("text"))
             losses = []
@@ -172,7 +173,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def judged(batches):
-        for batch in batches:
+        for batch in slices(batches):
             evidence, sizes = model.evidence(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("u"), pa.array(sizes, pa.int64()),

@@ -17,7 +17,7 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 100_000
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _OPEN: dict[str, WordTokenizer] = {}
 
