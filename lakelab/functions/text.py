@@ -42,6 +42,9 @@ def hour_timestamp(path) -> Column:
 
 
 def words(text) -> Column:
-    """Lower-cased words of ``text`` as an array, empty strings removed."""
-    parts = F.split(F.lower(_col(text)), WORD_SEPARATORS)
+    """Lower-cased words of ``text`` as an array, empty strings removed.
+
+    Every letter is lower-cased by itself: a final sigma is an ordinary one, and a dotted I one letter.
+    """
+    parts = F.split(F.lower(F.translate(_col(text), "\u0130\u03a3", "i\u03c3")), WORD_SEPARATORS)
     return F.filter(parts, lambda w: w != F.lit(""))

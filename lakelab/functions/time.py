@@ -75,11 +75,13 @@ def floor_timestamp(ts, width_seconds: float) -> Column:
 
 
 def parse_iso_timestamp(text) -> Column:
-    """ISO-8601 text with 'Z' or a numeric offset, fractional seconds kept, to a UTC timestamp.
+    """ISO-8601 text with 'Z' or a numeric offset (+02:00, +0200 or +02) to a UTC timestamp.
 
-    NULL when the text does not parse.
+    Fractional seconds are kept to the microsecond. NULL when the text does not parse.
     """
-    c = F.trim(_col(text))
+    c = F.regexp_replace(F.trim(_col(text)), r"(\.[0-9]{6})[0-9]+", "$1")
+    c = F.regexp_replace(c, r"(:[0-9]{2}(?:\.[0-9]+)?[+-][0-9]{2})(?::?([0-9]{2}))?$", "$1:$2")
+    c = F.regexp_replace(c, ":$", ":00")
     return F.coalesce(
         F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX")),
         F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]")),

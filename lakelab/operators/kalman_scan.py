@@ -22,7 +22,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +90,12 @@ def kalman_smooth_chunked(df: DataFrame, by: Sequence[str], seq: str, cols: Sequ
     data = df.join(series, by).withColumn(
         "__chunk", F.floor((F.col(seq) - F.col("__first")) / F.lit(chunk)).cast("long")).withColumn(
         "__last_chunk", F.floor((F.col("__last") - F.col("__first")) / F.lit(chunk)).cast("long"))
+    # A long gap can leave whole chunks without rows; numbering the others densely keeps each next to its successor.
+    present = data.select(*by, "__chunk").distinct().withColumn(
+        "__dense", F.row_number().over(Window.partitionBy(*by).orderBy("__chunk")).cast("long") - 1)
+    present = present.withColumn("__last_chunk", F.max("__dense").over(Window.partitionBy(*by)))
+    data = data.drop("__last_chunk").join(present, [*by, "__chunk"]).drop("__chunk").withColumnRenamed(
+        "__dense", "__chunk")
     key_fields = [df.schema[b] for b in by]
 
     # 1. one filtering element per chunk

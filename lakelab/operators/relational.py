@@ -2,8 +2,8 @@
 
 All of them are written so that a hot group (one key holding a large share of
 the rows) never has to sit in a single task: aggregates combine map-side
-before the shuffle, top-per-group rows are found with an aggregate and a join
-back instead of a window over the raw rows, and positions are computed
+before the shuffle, top-per-group rows are limited in every task before they
+are exchanged, and positions are computed
 inside bounded chunks plus prefix counts.
 """
 
@@ -17,13 +17,6 @@ from pyspark.sql import functions as F
 from lakelab.session import checkpoint_root
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where a NULL key matches a NULL key (a NULL key is a group).
 
@@ -44,13 +37,12 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 def top_rows_per_group(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Every row whose ``value`` equals its group's maximum; ties all kept.
 
-    NULL values never match; a NULL key forms its own group. The maximum is a
-    partial/final aggregate and the rows are recovered by a join back, so a
-    hot group is never sorted in one task.
+    NULL values never match; a NULL key forms its own group. Spark applies the
+    rank limit before the shuffle, so each task sends only its own top rows.
     """
-    tops = df.groupBy(*by).agg(F.max(value).alias("__top"))
-    joined = join_on_keys(df, tops, list(by))
-    return joined.where(F.col(value) == F.col("__top")).drop("__top")
+    best = Window.partitionBy(*by).orderBy(F.col(value).desc())
+    return df.where(F.col(value).isNotNull()).withColumn("__place", F.rank().over(best)).where(
+        F.col("__place") == 1).drop("__place")
 
 
 def ordered_index(df: DataFrame, order: Sequence[Column], chunks: Sequence[tuple[str, Column, bool]],

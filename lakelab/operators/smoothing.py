@@ -58,7 +58,9 @@ def _fit_at(x, y, rob, points, starts, r, block=4096):
         xs, ys = x[idx], y[idx]
         d = np.abs(xs - p[:, None])
         dmax = d.max(axis=1, keepdims=True)
-        w = np.where(dmax > 0, _tricube(d / np.where(dmax > 0, dmax, 1.0)), 1.0) * rob[idx]
+        scale = np.where(dmax > 0, dmax, 1.0)
+        w = np.where(dmax > 0, _tricube(d / scale), 1.0) * rob[idx]
+        xs = (xs - p[:, None]) / scale  # the window spans at most -1 to 1 whatever the unit of x
         sw = w.sum(axis=1)
         safe = np.where(sw > 0, sw, 1.0)
         mx = (w * xs).sum(axis=1) / safe
@@ -66,9 +68,9 @@ def _fit_at(x, y, rob, points, starts, r, block=4096):
         dx = xs - mx[:, None]
         sxx = (w * dx * dx).sum(axis=1)
         sxy = (w * dx * (ys - my[:, None])).sum(axis=1)
-        flat = sxx <= 1e-12 * np.maximum(1.0, (w * xs * xs).sum(axis=1))
+        flat = sxx <= 1e-12 * safe
         slope = np.where(flat, 0.0, sxy / np.where(flat, 1.0, sxx))
-        fit = my + slope * (p - mx)
+        fit = my - slope * mx
         out[b:b + block] = np.where(sw > 0, fit, np.nan)
     return out
 

@@ -15,7 +15,7 @@ from lakelab.functions.time import (epoch_seconds_from_text, is_weekend, iso_wee
                                     utc_date_from_epoch)
 from lakelab.operators import hypothesis as H
 from lakelab.operators.regression import linear_trend
-from lakelab.operators.relational import equal_width_histogram, join_on_keys
+from lakelab.operators.relational import equal_width_histogram, join_on_keys, top_rows_per_group
 from lakelab.sources import schemas
 from lakelab.sources.files import read_json_lines, read_text_lines, write_csv, write_json, write_sorted
 from lakelab.sources.tables import read_table
@@ -104,19 +104,17 @@ def approx_forum_median_score_tables(spark: SparkSession, base_dir: str) -> Data
 def best_relative_author(comments: DataFrame, drop_nonpositive: bool = False) -> DataFrame:
     """Authors of each forum's top-scoring comments, with top score / mean score.
 
-    One aggregate gives both the mean and the maximum per forum; the comment
-    rows at the maximum are recovered with a join back (ties and verbatim
-    repeats all appear). Forums with a mean of 0 or below keep their rows with
-    a NULL ``rel_score``, or are left out with ``drop_nonpositive``.
+    Ties and verbatim repeats all appear. Forums with a mean of 0 or below keep
+    their rows with a NULL ``rel_score``, or are left out with
+    ``drop_nonpositive``. Ordered by forum, then author.
     """
-    stats = comments.groupBy("subreddit").agg(F.avg(F.col("score").cast("double")).alias("__avg"),
-                                               F.max("score").alias("__top"))
+    means = comments.groupBy("subreddit").agg(F.avg(F.col("score").cast("double")).alias("__avg"))
     if drop_nonpositive:
-        stats = stats.where(F.col("__avg") > 0)
-    rows = join_on_keys(comments.select("subreddit", "author", "score"), stats, ["subreddit"])
-    rows = rows.where(F.col("score") == F.col("__top"))
-    return rows.select("subreddit", "author",
-                       F.when(F.col("__avg") > 0, F.try_divide(F.col("__top"), F.col("__avg"))).alias("rel_score"))
+        means = means.where(F.col("__avg") > 0)
+    top = top_rows_per_group(comments.select("subreddit", "author", "score"), ["subreddit"], "score")
+    return join_on_keys(top, means, ["subreddit"]).select(
+        "subreddit", "author",
+        F.when(F.col("__avg") > 0, F.try_divide("score", "__avg")).alias("rel_score")).orderBy("subreddit", "author")
 
 
 BEST_RELATIVE_AUTHOR_SQL = """

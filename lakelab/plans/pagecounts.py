@@ -26,7 +26,8 @@ def _pagecounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     """Space-separated headerless dump files, each row tagged with its file path."""
-    return with_source_file(read_csv(spark, path, schemas.PAGECOUNTS, header=False, sep=" "), "file_name")
+    return with_source_file(read_csv(spark, path, schemas.PAGECOUNTS, header=False, sep=" ",
+                                     quoted=False), "file_name")
 
 
 def hourly_top_pages(pagecounts: DataFrame, language: str = ENGLISH, excluded_prefix: str = EXCLUDED_PREFIX,

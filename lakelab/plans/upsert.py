@@ -80,31 +80,37 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: in
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current version of every id: the newest compacted base plus the batches merged after it."""
-    bases = committed_epochs(spark, target, "base")
-    base_epoch = bases[-1] if bases else -1
-    parts = [f"{target}/base={base_epoch}"] if bases else []
-    parts += [f"{target}/batch={b}" for b in committed_epochs(spark, target, "batch") if b > base_epoch]
+    """The current version of every id: the newest compacted base plus every batch it does not hold."""
+    parts = _parts(spark, target)[0]
     if not parts:
         return spark.createDataFrame([], "id string, subreddit string, author string, created_at timestamp, "
                                          "retrieved_on bigint, score bigint, body string")
-    rows = spark.read.parquet(*parts)
-    return latest_versions(rows).select(*CURRENT_COLUMNS)
+    return latest_versions(spark.read.parquet(*parts)).select(*CURRENT_COLUMNS)
+
+
+def _parts(spark: SparkSession, target: str) -> tuple[list[str], list[int], int]:
+    """(folders that make up the table, batches they hold, number of the newest base or -1)."""
+    bases = committed_epochs(spark, target, "base")
+    base = bases[-1] if bases else -1
+    folded = {r.batch for r in spark.read.parquet(f"{target}/folded={base}").collect()} if bases else set()
+    batches = committed_epochs(spark, target, "batch")
+    folders = [f"{target}/base={base}"] if bases else []
+    return folders + [f"{target}/batch={b}" for b in batches if b not in folded], sorted(folded | set(batches)), base
 
 
 def compact(spark: SparkSession, target: str) -> int:
     """Fold every merged batch into a new base; later reads scan one folder per id instead of many.
 
-    The base is named after the newest batch it contains, so compacting again
-    after a stop rewrites the same base. Older folders are left in place.
+    The numbers of the batches in a base are written before the base itself, so
+    a batch that arrives late, whatever its number, is read until a later base
+    holds it. A stopped compaction leaves no committed base and is run again.
+    Older folders are left in place. Returns the number of the newest base.
     """
-    batches = committed_epochs(spark, target, "batch")
-    if not batches:
-        return -1
-    epoch = batches[-1]
-    bases = committed_epochs(spark, target, "base")
-    parts = ([f"{target}/base={bases[-1]}"] if bases else []) + [
-        f"{target}/batch={b}" for b in batches if not bases or b > bases[-1]]
-    latest_versions(spark.read.parquet(*parts)).drop("created_at").write.mode("overwrite") \
-        .parquet(f"{target}/base={epoch}")
-    return epoch
+    folders, held, base = _parts(spark, target)
+    if not folders or folders == [f"{target}/base={base}"]:
+        return base
+    spark.createDataFrame([(b,) for b in held], "batch bigint").coalesce(1).write.mode("overwrite").parquet(
+        f"{target}/folded={base + 1}")
+    latest_versions(spark.read.parquet(*folders)).drop("created_at").write.mode("overwrite") \
+        .parquet(f"{target}/base={base + 1}")
+    return base + 1

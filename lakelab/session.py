@@ -45,6 +45,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC (every timestamp in the tables is UTC) and make the
     package importable by the Python workers that run its pandas UDFs."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.caseSensitive", "true")  # a colour map has both b and B
     ship_library(spark)
     return spark
 

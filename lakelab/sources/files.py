@@ -23,17 +23,22 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False,
-             sep: str = ",") -> DataFrame:
-    """Delimited text with a declared schema; with or without a header row."""
+             sep: str = ",", quoted: bool = True) -> DataFrame:
+    """Delimited text with a declared schema; with or without a header row.
+
+    Without ``quoted``, quotes and backslashes are ordinary characters.
+    """
     prepare(spark)
-    return spark.read.schema(schema).option("header", header).option("sep", sep) \
-        .option("mode", "PERMISSIVE").csv(path)
+    reader = spark.read.schema(schema).option("header", header).option("sep", sep).option("mode", "PERMISSIVE")
+    if not quoted:
+        reader = reader.option("quote", "").option("escape", "\u0000")
+    return reader.csv(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line, column ``value``."""
+    """One row per line, column ``value``; only a line feed ends a line, a carriage return stays."""
     prepare(spark)
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def with_source_file(df: DataFrame, name: str = "file_name") -> DataFrame:

@@ -31,13 +31,14 @@ def test_forum_averages_job_round_trip(spark, odd, tmp_out):
 
 def test_hourly_top_pages_job_reads_hour_from_path(spark, medium, tmp_out):
     pc = read_table(spark, medium, "pagecounts").where(
-        ~F.col("title").contains(" ") & ~F.col("title").contains('"') & ~F.col("title").contains("\\"))
+        ~F.col("title").contains(" "))
     src = os.path.join(tmp_out, "dumps")
     # one folder per hourly dump, named like the original files
     for name in [r.file_name for r in pc.select("file_name").distinct().limit(6).collect()]:
-        part = pc.where(F.col("file_name") == name).select("language", "title", "times_requested", "total_bytes")
-        part.coalesce(1).write.mode("overwrite").option("sep", " ").option("quote", "\u0000") \
-            .csv(os.path.join(src, os.path.basename(name).replace(".gz", "")))
+        part = pc.where((F.col("file_name") == name) & F.col("times_requested").isNotNull()).select(
+            F.concat_ws(" ", "language", "title", F.col("times_requested").cast("string"),
+                        F.coalesce(F.col("total_bytes"), F.lit(0)).cast("string")))
+        part.coalesce(1).write.text(os.path.join(src, os.path.basename(name).replace(".gz", "")))
     result = P.hourly_top_pages_job(spark, os.path.join(src, "*"), os.path.join(tmp_out, "out")).collect()
     assert result and all(r.hour is not None for r in result)
     hours = [r.hour for r in result]
@@ -76,7 +77,13 @@ def test_access_log_job_reads_text(spark, odd, tmp_out):
     read_table(spark, odd, "access_log").write.mode("overwrite").text(src)
     got = L.access_log_ingest_job(spark, src, os.path.join(tmp_out, "out"))
     back = spark.read.parquet(os.path.join(tmp_out, "out"))
-    # Text files end lines at CR as well as LF, so lines with a trailing CR come back without it.
-    want = L.access_log_ingest(spark.read.text(src))
-    assert rows(back.toPandas()) == rows(want.toPandas())
-    assert got.count() >= L.access_log_ingest_tables(spark, odd).count()
+    assert rows(back.toPandas()) == rows(L.access_log_ingest_tables(spark, odd).toPandas())
+    assert got.count() == back.count()
+
+
+def test_dump_titles_are_read_literally(spark, tmp_out):
+    titles = ['"Heroes"', '"open', 'back\\slash', "a'b", 'x"y"z']
+    spark.createDataFrame([(f"en {t} {k + 5} 7",) for k, t in enumerate(titles)], "value string").coalesce(1).write.text(
+        os.path.join(tmp_out, "pagecounts-20160801-120000"))
+    got = P.read_dump_files(spark, os.path.join(tmp_out, "*")).select("title", "times_requested", "total_bytes").collect()
+    assert sorted(tuple(r) for r in got) == sorted((t, k + 5, 7) for k, t in enumerate(titles))

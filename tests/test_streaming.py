@@ -108,3 +108,16 @@ def test_upsert_merge_is_order_free_and_idempotent(spark, odd):
     U.compact(spark, target)
     U.merge_batch(spark, target, parts[1], len(parts) + 1)
     _same(U.current_table(spark, target), U.comments_latest_upsert(comments))
+
+
+@pytest.mark.parametrize("order", [(3, "fold", 2, 1), (1, "fold", 3, "fold", 2, "fold"), (2, 3, "fold", 3, 1)])
+def test_late_batches_survive_compaction(spark, odd, order):
+    comments = read_table(spark, odd, "comments")
+    parts = dict(enumerate(comments.randomSplit([0.3, 0.3, 0.4], seed=5), 1))
+    target = os.path.join(tempfile.mkdtemp(prefix="lakelab-upsert-"), "current")
+    for step in order:
+        if step == "fold":
+            U.compact(spark, target)
+        else:
+            U.merge_batch(spark, target, parts[step], step)
+    _same(U.current_table(spark, target), U.comments_latest_upsert(comments))
