@@ -34,7 +34,9 @@ def write_archive(pages: DataFrame, path: str, revisit_bytes: int = REVISIT_BYTE
                            F.octet_length("html").alias("size")).where(
         (F.col("size") >= revisit_bytes) & F.col("page_id").isNotNull())
     shared = digests.groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(shared, "digest").where("page_id < first").select("page_id", "first").distinct()
+    # Written first: Spark then knows how small the table is and need not exchange the pages for the join
+    revisits = stored(digests.join(shared, "digest").where("page_id < first").select("page_id", "first").distinct(),
+                      "revisits")
     head = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(F.col("first").isNull(), "response").otherwise("revisit"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"),
@@ -110,7 +112,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     parts = stored(parts.union(owned.join(parts.select(F.col("owner").alias("id")).distinct(), "id", "left_semi").select(
         "id", "start", F.col("id").alias("owner"))), "parts")
     whole = chunks.join(parts, "id").groupBy("owner").agg(F.array_sort(F.collect_list(F.struct("start", "value"))).alias("p"))
-    odd = parts.select("id").union(judged.where("NOT sound").select("id")).distinct()
+    odd = stored(parts.select("id").union(judged.where("NOT sound").select("id")).distinct(), "odd")
     records = chunks.join(odd, "id", "left_anti").select("value").union(
         whole.select(F.array_join("p.value", MAGIC).alias("value")))
     http = F.substring_index(F.substring_index("value", GAP, 2), GAP, -1)
