@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lakelab.llm.blocks import slices
 from lakelab.llm.components import stored
 from lakelab.llm.hashing import hash_spans, mix, string_buffers, word_spans
+from lakelab.llm.labelled import labelled_sample
 from lakelab.session import prepare
 from lakelab.sources.tables import read_table
 
@@ -196,9 +197,9 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, domain) of labelled documents: toxic, else poor or clean by quality."""
+    """(text, domain) of a sample of the labelled documents: toxic, else poor or clean by quality."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "clean")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").drop("doc_id")
+    return labelled_sample(docs, labels.select("doc_id", domain.alias("domain")), "domain", SAMPLE_TEXTS)
 
 
 def mix_to_targets_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from lakelab.llm.labelled import labelled_sample
 from lakelab.session import prepare
 from lakelab.sources.tables import read_table
 
@@ -193,6 +194,6 @@ def score_toxicity_tables(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
-    scores = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scores = score_toxicity(docs, labelled_sample(docs, labels, "toxic", SAMPLE_TEXTS))
     return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))

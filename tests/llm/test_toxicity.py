@@ -2,6 +2,7 @@
 
 import random
 
+from lakelab.llm.labelled import labelled_sample
 from lakelab.llm.toxicity import evidence, automaton, fold, score_toxicity
 
 
@@ -35,3 +36,13 @@ def test_held_out_texts_are_told_apart(spark):
     assert all((scores[i] >= 0.7) == bool(t) for i, _, t in rows if i < 1000 and i % 2)
     assert scores[1000] == scores[1001] < 0.5 < scores[1002]
     assert [r.score for r in score_toxicity(docs.limit(2), docs.where("doc_id < 0")).collect()] == [0.0, 0.0]
+
+
+def test_sample_is_bounded_and_keeps_labels_with_their_texts(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'x' AS toxic")
+    labels = spark.range(0, 4000, 2).selectExpr("id AS doc_id", "IF(id % 10 = 0, NULL, id % 4) AS toxic")
+    every = {r.text: r.toxic for r in labelled_sample(docs, labels, "toxic", 5000).collect()}
+    assert every == {f"text {i}": i % 4 for i in range(0, 2000, 2) if i % 10}
+    some = labelled_sample(docs, labels, "toxic", 200).collect()
+    assert 120 < len(some) < 280 and all(every[r.text] == r.toxic for r in some)
+    assert labelled_sample(docs, labels.where("doc_id < 0"), "toxic", 200).count() == 0
