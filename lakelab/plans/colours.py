@@ -67,6 +67,23 @@ def colour_lab_features_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return colour_lab_features(_samples(spark, base_dir))
 
 
+def colour_label_palette(samples: DataFrame) -> DataFrame:
+    """Average colour of the samples of each label, beside the palette colour of that name.
+
+    Labels are compared as stored; one that the palette lacks keeps its row with NULL palette columns.
+    """
+    means = samples.where(F.col("Label").isNotNull()).groupBy("Label").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"mean_{c.lower()}") for c in RGB])
+    palette = F.create_map(*[F.lit(v) for name, rgb in dict(PALETTE_RGB).items()
+                             for v in (name, ",".join(str(int(c)) for c in rgb))])
+    parts = F.split(F.try_element_at(palette, F.col("Label")), ",")
+    return means.select("*", *[parts[i].cast("int").alias(f"palette_{c.lower()}") for i, c in enumerate(RGB)])
+
+
+def colour_label_palette_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return colour_label_palette(_samples(spark, base_dir))
+
+
 def colour_train_valid_split(samples: DataFrame) -> DataFrame:
     """Seeded 75/25 split of the labelled samples, by a hash of the sample id."""
     return ml.seeded_split(labelled(samples), "sample_id").select("sample_id", "split")
