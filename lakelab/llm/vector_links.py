@@ -3,10 +3,12 @@
 Random hyperplanes give every vector first neighbours. Then rounds of neighbour joins
 refine the lists: two neighbours of one vector, in either direction, are compared and
 enter each other's list if they are closer than its last entry. A list of links only is
-saturated: more links may exist than it holds. Such lists are enlarged by comparing the
-whole linked group in blocks, where links are counted and never written out as pairs.
-An audit compares a few hundred vectors with all others and starts more rounds if links
-are missing.
+saturated: more links may exist than it holds. Vectors with such lists search again for
+neighbours outside their own group, which joins groups whose links were crowded out,
+until no list is saturated. Links within a group are then counted by comparing the whole
+group in blocks, and never written out as pairs. An audit compares a few hundred vectors
+and first vectors of groups with all others. If links are missing, the search starts again
+with longer lists, and in the end fails rather than return too few links.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ CELL = 128
 GROUP_BLOCK = 1024
 AUDITED = 256
 RECALL = 0.97
+STARTS = 8
 EDGES = "u long, v long, s double"
 
 
@@ -52,7 +55,10 @@ def _merged(edges: DataFrame, parts: int, k: int) -> DataFrame:
 
 
 def _first_lists(vectors: DataFrame, n: int, seed: int, k: int) -> DataFrame:
-    """Closest vectors within cells that random hyperplanes cut; crowded cells are dealt into several."""
+    """Closest vectors of other components within cells that random hyperplanes cut.
+
+    Crowded cells are dealt into several.
+    """
     bits = max(1, (n // CELL).bit_length())
 
     def coded(batches):
@@ -62,39 +68,42 @@ def _first_lists(vectors: DataFrame, n: int, seed: int, k: int) -> DataFrame:
                 planes = np.random.default_rng([seed, t, x.shape[1]]).standard_normal((x.shape[1], bits))
                 codes = (x @ planes > 0) @ (1 << np.arange(bits))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("vector"), pa.array(np.full(len(x), t), pa.int64()),
-                     pa.array(codes, pa.int64())], ["id", "vector", "t", "code"])
+                    [batch.column("id"), batch.column("vector"), batch.column("component"),
+                     pa.array(np.full(len(x), t), pa.int64()), pa.array(codes, pa.int64())],
+                    ["id", "vector", "component", "t", "code"])
 
     def compared(rows: pa.Table) -> pa.Table:
-        ids, x = rows["id"].to_numpy(), _matrix(rows["vector"])
+        ids, x, component = rows["id"].to_numpy(), _matrix(rows["vector"]), rows["component"].to_numpy()
         s = x @ x.T
-        np.fill_diagonal(s, -2)
+        s[component[:, None] == component] = -2
         near = np.argpartition(-s, min(k, len(ids)) - 1, axis=1)[:, :k] if len(ids) > 1 else np.zeros((len(ids), 0), int)
         rank = np.repeat(np.arange(len(ids)), near.shape[1])
-        real = rank != near.ravel()
+        real = s[rank, near.ravel()] > -2
         return closest(ids[rank][real], ids[near.ravel()][real], s[rank, near.ravel()][real], k)
 
-    cells = stored(vectors.mapInArrow(coded, "id long, vector binary, t long, code long"), "cells")
+    cells = stored(vectors.select("id", "vector", "component").mapInArrow(
+        coded, "id long, vector binary, component long, t long, code long"), "cells")
     crowd = cells.groupBy("t", "code").agg(F.ceil(F.count("*") / (4 * CELL)).alias("deals"))
     return cells.join(crowd, ["t", "code"]).groupBy(
         "t", "code", F.pmod(F.xxhash64("id"), "deals")).applyInArrow(compared, EDGES)
 
 
-def _refined(edges: DataFrame, vectors: DataFrame, parts: int, k: int) -> DataFrame:
-    """New pairs among the neighbours, in both directions, of every vector."""
-    back = edges.select(F.col("v").alias("center"), F.col("u").alias("member"))
+def _refined(edges: DataFrame, paths: DataFrame, vectors: DataFrame, parts: int, k: int) -> DataFrame:
+    """New pairs of different components among the neighbours by ``paths``, in both directions, of every vector."""
+    back = paths.select(F.col("v").alias("center"), F.col("u").alias("member"))
     many = back.groupBy("center").agg(F.ceil(F.count("*") / (2 * k)).alias("deals"))
-    ahead = edges.select(F.col("u").alias("center"), F.col("v").alias("member"))
+    ahead = paths.select(F.col("u").alias("center"), F.col("v").alias("member"))
     met = back.join(many, "center").select("center", "member", F.pmod(F.xxhash64("member"), "deals").alias("deal"))
     met = met.union(ahead.join(many, "center", "left").select(
         "center", "member", F.explode(F.expr("sequence(0L, coalesce(deals, 1L) - 1L)")).alias("deal"))).distinct()
     worst = edges.groupBy(F.col("u").alias("id")).agg(F.min("s").alias("worst"), F.count("*").alias("n"))
     known = vectors.join(worst, "id", "left").select(
-        F.col("id").alias("member"), "vector", F.when(F.col("n") >= k, F.col("worst")).otherwise(-1.0).alias("worst"))
+        F.col("id").alias("member"), "vector", "component", F.when(F.col("n") >= k, F.col("worst")).otherwise(-1.0).alias("worst"))
 
     def local(rows: pa.Table) -> pa.Table:
         ids, row, member = np.unique(rows["member"].to_numpy(), return_index=True, return_inverse=True)
         x, worst = _matrix(rows["vector"].take(pa.array(row))), rows["worst"].to_numpy()[row]
+        component = rows["component"].to_numpy()[row]
         group = np.unique(np.stack([rows["center"].to_numpy(), rows["deal"].to_numpy()]), axis=1, return_inverse=True)[1]
         order = np.argsort(group.ravel(), kind="stable")
         member, cuts = member[order], np.append(0, np.cumsum(np.bincount(group.ravel())))
@@ -103,7 +112,7 @@ def _refined(edges: DataFrame, vectors: DataFrame, parts: int, k: int) -> DataFr
             own = member[a:b]
             s = x[own] @ x[own].T
             i, j = np.nonzero(s > worst[own][:, None])
-            real = own[i] != own[j]
+            real = component[own[i]] != component[own[j]]
             us.append(own[i][real])
             vs.append(own[j][real])
             ss.append(s[i, j][real])
@@ -112,6 +121,27 @@ def _refined(edges: DataFrame, vectors: DataFrame, parts: int, k: int) -> DataFr
     return met.join(known, "member").groupBy(F.pmod(F.xxhash64("center"), F.lit(parts))).applyInArrow(local, EDGES)
 
 
+def _neighbours(vectors: DataFrame, seed: int, k: int, edges: DataFrame | None = None,
+                inner: DataFrame | None = None) -> DataFrame:
+    """(u, v, s): for each of ``vectors`` (id, vector, component) the ``k`` closest of other components.
+
+    The search goes on from the lists ``edges`` and also walks along the pairs of ``inner``.
+    """
+    n = vectors.count()
+    parts = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), n * k // 50_000)
+    before = -np.inf if edges is None else edges.agg(F.sum("s")).first()[0] or 0.0
+    start = _first_lists(vectors, n, seed, k)
+    edges = stored(_merged(start if edges is None else edges.union(start), parts, k), "neighbours")
+    for _ in range(6):
+        total = edges.agg(F.sum("s")).first()[0]
+        if total is None or total - before <= 0.002 * abs(total):
+            break
+        before = total
+        paths = edges if inner is None else edges.union(inner)
+        edges = stored(_merged(edges.union(_refined(edges, paths, vectors, parts, k)), parts, k), "neighbours")
+    return edges
+
+
 def _counted_links(groups: DataFrame, threshold: float) -> DataFrame:
     """(id, links): links of each vector within its group. ``groups``: id, vector, copies, component."""
     size = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks"))
@@ -142,25 +172,35 @@ def _counted_links(groups: DataFrame, threshold: float) -> DataFrame:
         count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def _true_links(vectors: DataFrame, threshold: float) -> dict[int, int]:
-    """For some hundred vectors chosen by hash, the number of rows with other values that link with them."""
-    n = vectors.count()
-    chosen = vectors.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(max(1, n // AUDITED))) == 0).limit(4 * AUDITED)
-    chosen = [(r.id, bytes(r.vector)) for r in chosen.collect()]
+def _recall(found: DataFrame, threshold: float) -> float:
+    """The share of its links that a vector has in ``found`` (id, vector, copies, component, links), on average.
+
+    Some hundred vectors and some hundred first vectors of groups, chosen by hash, are compared
+    with all; the lower average counts. Each vector weighs the same, however many links it has.
+    """
+    first = F.col("id") == F.col("component")
+    sizes = found.agg(F.count("*"), F.count_if(first)).first()
+    samples = []
+    for rows, n in zip((found, found.where(first)), sizes):
+        rows = rows.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(max(1, n // AUDITED))) == 0).limit(4 * AUDITED)
+        samples.append({r.id: r for r in rows.select("id", "vector", "copies", "links").collect()})
+    chosen = {q: r for sample in samples for q, r in sample.items()}
+    if not chosen:
+        return 1.0
+    ids, wanted = list(chosen), np.stack([np.frombuffer(r.vector, np.float64) for r in chosen.values()], axis=1)
 
     def compare(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, copies = _matrix(pa.chunked_array([batch.column("vector")])), batch.column("copies").to_numpy()
-            for q, raw in chosen:
-                links = int(copies[x @ np.frombuffer(raw, np.float64) >= threshold].sum())
-                yield pa.RecordBatch.from_arrays([pa.array([q]), pa.array([links])], ["id", "links"])
+            if batch.num_rows:
+                x, copies = _matrix(pa.chunked_array([batch.column("vector")])), batch.column("copies").to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(
+                    copies @ (x @ wanted >= threshold), pa.int64())], ["id", "links"])
 
-    rows = vectors.select("vector", "copies").mapInArrow(compare, "id long, links long").groupBy(
-        "id").agg(F.sum("links").alias("links")).join(vectors.select("id", "copies"), "id")
-    rows = rows.select("id", F.col("links") - F.col("copies"))
-    return dict(map(tuple, rows.collect()))
+    true = dict(map(tuple, found.select("vector", "copies").mapInArrow(compare, "id long, links long").groupBy(
+        "id").agg(F.sum("links")).collect()))
+    true = {q: links - chosen[q].copies for q, links in true.items()}
+    shares = [[min(r.links, true[q]) / true[q] for q, r in sample.items() if true[q] > 0] for sample in samples]
+    return float(min(np.mean(x) if x else 1.0 for x in shares))
 
 
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, k: int = LIST) -> DataFrame:
@@ -191,32 +231,31 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, k: int = LIST
     rows = rows.withColumn("vector", F.expr(f"IF(length(vector) = {common.size if common else 0}, vector, NULL)"))
     unique = stored(rows.where("vec_id IS NOT NULL AND vector IS NOT NULL").groupBy("vector").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "unique")
-    n, parts = unique.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(parts, n * k // 50_000)
-    edges, before, truth = None, 0.0, _true_links(unique, threshold)
-    for seed in range(8):
-        start = _first_lists(unique, n, seed, k)
-        edges = stored(_merged(start if edges is None else edges.union(start), parts, k), "neighbours")
-        for _ in range(6):
-            total = edges.agg(F.sum("s")).first()[0] or 0.0
-            if total - before <= 0.002 * abs(total):
+    alone, edges = unique.withColumn("component", F.col("id")), None
+    groups = alone.select("id", "component")
+    for start in range(STARTS):
+        size = k * (start + 1)
+        lists = edges = _neighbours(alone, start, size, edges)
+        while True:
+            near = lists.where(F.col("s") >= threshold)
+            groups = stored(connected_components(near.select("u", "v").union(groups), "u", "v").withColumnRenamed(
+                "node", "id"), "groups")
+            full = near.groupBy(F.col("u").alias("id")).count().where(F.col("count") >= size).select("id")
+            saturated = stored(unique.join(full, "id").join(groups, "id"), "saturated")
+            if saturated.select("component").distinct().limit(2).count() < 2:
                 break
-            before = total
-            edges = stored(_merged(edges.union(_refined(edges, unique, parts, k)), parts, k), "neighbours")
-        nodes = unique.select(F.col("id").alias("u"), F.col("id").alias("v"))
-        groups = stored(connected_components(edges.where(F.col("s") >= threshold).select("u", "v").union(nodes), "u", "v"),
-                        "groups")
-        linked = groups.join(groups.groupBy("component").count().where("count > 1"), "component").select(
-            F.col("node").alias("id"), "component")
-        links = stored(_counted_links(unique.join(linked, "id"), threshold), "links")
-        found = dict(map(tuple, links.where(F.col("id").isin(list(truth))).collect())) if truth else {}
-        if sum(min(found.get(q, 0), t) for q, t in truth.items()) >= RECALL * sum(truth.values()):
+            lists = _neighbours(saturated, start, size, inner=edges)
+        linked = groups.join(groups.groupBy("component").count().where("count > 1").select("component"), "component")
+        links = _counted_links(unique.join(linked, "id"), threshold)
+        named = stored(unique.join(groups, "id").join(links, "id", "left").fillna(0, ["links"]), "links")
+        recall = _recall(named, threshold)
+        if recall >= RECALL:
             break
-    named = unique.select("vector", "id", "copies").join(links, "id", "left").join(
-        groups.withColumnRenamed("node", "id"), "id", "left")
+    else:
+        raise RuntimeError(f"Only {recall:.1%} of the audited vectors' links were found, {RECALL:.0%} are needed")
     out = rows.join(named.select("vector", "links", "copies", "component"), "vector", "left")
     own = F.col("vec_id").isNotNull() & F.col("copies").isNotNull()
-    return out.select("vec_id", F.when(own, F.coalesce("links", F.lit(0)) + F.col("copies") - 1).otherwise(0)
+    return out.select("vec_id", F.when(own, F.col("links") + F.col("copies") - 1).otherwise(0)
                       .cast("long").alias("n_links"), F.when(own, F.col("component")).otherwise(F.col("vec_id"))
                       .alias("component_id")).withColumn("kept", F.coalesce(F.expr("vec_id = component_id"), F.lit(False)))
 

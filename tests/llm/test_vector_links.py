@@ -42,6 +42,21 @@ def test_matches_all_pairs(spark):
     assert all(got[i][0] <= want[i][0] for i in got)
 
 
+def test_links_between_dense_clumps_are_found(spark):
+    """Each vector has more near neighbours in its own clump than a list holds, and all links to the next clump."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for angle in np.arange(5) * np.arccos(0.93):
+        center = np.zeros(16)
+        center[:2] = np.cos(angle), np.sin(angle)
+        rows += [center + 0.002 * rng.standard_normal(16) for _ in range(20)]
+    rows = [(i, [float(c) for c in v]) for i, v in enumerate(rows)]
+    want = expected(rows)
+    assert want[0] == (39, 0, True) and want[99] == (39, 0, False)
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got.collect()} == want
+
+
 def test_no_rows_and_rows_without_id(spark):
     rows = spark.createDataFrame([(None, [1.0]), (2, [1.0]), (None, None)], "vec_id long, embedding array<float>")
     got = sorted((str(r.vec_id), r.n_links, str(r.component_id), r.kept) for r in link_vectors(rows).collect())
