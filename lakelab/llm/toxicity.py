@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import ahocorasick
 import numpy as np
@@ -65,14 +66,24 @@ def _prefixes(text: str | None) -> set[str]:
     return {w[:k] for w in set(fold(text).split()) for k in PREFIX if k <= len(w)}
 
 
+def _association(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
+    """The likelihood-ratio statistic (one degree of freedom) of a word beginning and toxicity."""
+    texts, total = toxic + clean, all_toxic + all_clean
+    cells = [(toxic, texts * all_toxic), (clean, texts * all_clean),
+             (all_toxic - toxic, (total - texts) * all_toxic), (all_clean - clean, (total - texts) * all_clean)]
+    return 2 * sum((F.when(seen > 0, seen * F.log(seen * total / expected)).otherwise(0.0) for seen, expected in cells),
+                   F.lit(0.0))
+
+
 def learn_lexicon(labelled: DataFrame, sample: int = SAMPLE_TEXTS, purity: float = 20.0, share: float = 0.03
                   ) -> dict[str, float]:
     """Word beginnings that mark toxic texts, with their log odds.
 
     ``labelled`` (text, toxic) is reduced to distinct texts, of which at most about ``sample``
-    are read, chosen by hash. A beginning enters the lexicon if it stands in ``share`` of the
-    toxic texts and is ``purity`` times as frequent there as in the others. Of beginnings
-    that mark the same texts the longest is kept.
+    are read, chosen by hash. A beginning enters the lexicon if it is ``purity`` times as
+    frequent in toxic texts as in the others, and either stands in ``share`` of the toxic texts
+    or is too often in them for chance, given how many beginnings are tried. So insults of
+    rare languages enter too. Of beginnings that mark the same texts the longest is kept.
     """
     texts = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").groupBy(F.xxhash64("text").alias("h")).agg(
         F.max("toxic").alias("toxic"), F.count("*").alias("n"))
@@ -100,7 +111,9 @@ def learn_lexicon(labelled: DataFrame, sample: int = SAMPLE_TEXTS, purity: float
         counts.unpersist()
         return {}
     odds = F.log(((F.col("toxic") + 0.5) / (whole.toxic + 1)) / ((F.col("clean") + 0.5) / (whole.clean + 1)))
-    rows = counts.where((F.col("entry") != "") & (F.col("toxic") >= max(3, share * whole.toxic))
+    by_chance = NormalDist().inv_cdf(1 - 0.005 / counts.count()) ** 2
+    proven = _association(F.col("toxic"), F.col("clean"), whole.toxic, whole.clean) > by_chance
+    rows = counts.where((F.col("entry") != "") & ((F.col("toxic") >= share * whole.toxic) | proven)
                         & (odds >= math.log(purity))).select("entry", "toxic", odds.alias("odds")).collect()
     counts.unpersist()
     lexicon: dict[str, tuple[int, float]] = {}

@@ -3,7 +3,7 @@
 import random
 
 from lakelab.llm.labelled import labelled_sample
-from lakelab.llm.toxicity import evidence, automaton, fold, score_toxicity
+from lakelab.llm.toxicity import evidence, automaton, fold, learn_lexicon, score_toxicity
 
 
 def test_folding_undoes_disguises():
@@ -38,6 +38,14 @@ def test_held_out_texts_are_told_apart(spark):
     assert [r.score for r in score_toxicity(docs.limit(2), docs.where("doc_id < 0")).collect()] == [0.0, 0.0]
 
 
+def test_rare_insults_enter_the_lexicon(spark):
+    """35 of 1,335 toxic texts use a made-up insult that no other text holds."""
+    rows = [(f"text {i} you moron", 1) for i in range(1300)] + [(f"text {i} du blorfnik", 1) for i in range(35)]
+    rows += [(f"text {i} you friend, du freund", 0) for i in range(3000)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"moron", fold("blorfnik").strip()} == set(lexicon)
+
+
 def test_sample_is_bounded_and_keeps_labels_with_their_texts(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "'x' AS toxic")
     labels = spark.range(0, 4000, 2).selectExpr("id AS doc_id", "IF(id % 10 = 0, NULL, id % 4) AS toxic")
