@@ -13,6 +13,7 @@ import os
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from heapq import heappop, heappush
 from itertools import pairwise
 
@@ -25,7 +26,7 @@ from lakelab.llm.blocks import by_batch
 from lakelab.session import prepare
 from lakelab.sources.tables import read_table
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 # How the vocabulary's texts are split into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _find_words = regex.compile(WORDS).findall
@@ -109,10 +110,13 @@ class ByteEncoder:
 
     def __init__(self, path: str):
         self.ranks = read_ranks(path)
-        self.merges = Merges(self.ranks)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def merges(self) -> Merges:
+        return Merges(self.ranks)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; a null text has none."""
         words = [_find_words(text) if text else [] for text in texts]

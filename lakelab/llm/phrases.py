@@ -29,7 +29,7 @@ _PIECE_ENDS = np.zeros(256, bool)
 _PIECE_ENDS[[*b".,;:!?", *range(10, 14)]] = True
 _PHRASE = pa.struct([("key", pa.int64()), ("left", pa.int64()), ("right", pa.int64()), ("n", pa.int64()),
                      ("lang", pa.string()), ("word", pa.string())])
-_RELATION = ("block long, codes binary, keys binary, phrases array<struct<key long, left long, right long, n long, "
+_RELATION = ("block long, size long, codes binary, keys binary, phrases array<struct<key long, left long, right long, n long, "
              "lang string, word string>>")
 
 
@@ -45,6 +45,16 @@ class _Occurrences:
     names: list[tuple[str, str]] | None = None  # language and word of each key, for single words
 
 
+def _packed(codes: np.ndarray) -> bytes:
+    """Codes by byte position, which compresses better: most high bytes are zero."""
+    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(codes: pa.ChunkedArray) -> np.ndarray:
+    parts = [np.frombuffer(c, np.uint8).reshape(4, -1).T for c in codes.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(parts)).view("<u4").ravel().astype(np.int64)
+
+
 def _hashes(words: list[str]) -> np.ndarray:
     data, offsets = string_buffers(pa.array(words, pa.string()))
     return hash_spans(data, offsets[:-1], offsets[1:])
@@ -76,7 +86,7 @@ def _single_words(docs: pa.Table) -> _Occurrences:
 
 def _one_longer(rows: pa.Table) -> _Occurrences:
     """Each occurrence joined with the one that starts at the next word of its piece."""
-    codes, keys = blocks.joined(rows["codes"], np.uint32).astype(np.int64), blocks.joined(rows["keys"], np.uint64)
+    codes, keys = _unpacked(rows["codes"]), blocks.joined(rows["keys"], np.uint64)
     at = np.flatnonzero((codes[:-1] > 0) & (codes[1:] > 0))
     pairs, own, counts = np.unique(codes[at] << 32 | codes[at + 1], return_inverse=True, return_counts=True)
     left, right = keys[(pairs >> 32) - 1], keys[(pairs & 0xFFFFFFFF) - 1]
@@ -93,11 +103,15 @@ def _ordered(x: _Occurrences) -> _Occurrences:
                         x.names and [x.names[k] for k in order])
 
 
-def _frequent(source: DataFrame, occurrences, least: int, bits: int) -> DataFrame:
+def _frequent(source: DataFrame, occurrences, least: int, size: int) -> DataFrame:
     """The relation of those phrases that occur at least ``least`` times in all blocks together.
 
     ``phrases`` lists each frequent phrase with its count, in the first block that holds it.
+    ``size`` is the number of occurrences, which sets the number of hash ranges that count them.
     """
+    parts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = max(min(parts, size >> 14), size // blocks.BUCKET_KEYS).bit_length()
+
     def send(block: int, rows: pa.Table) -> pa.Table:
         own = occurrences(rows)
         return blocks.cut_by_bucket(block, own.keys, bits, keys=own.keys, counts=own.counts.astype(np.uint32))
@@ -132,7 +146,8 @@ def _frequent(source: DataFrame, occurrences, least: int, bits: int) -> DataFram
         lang, word = zip(*[own.names[k] for k in at]) if own.names and len(at) else ([None] * len(at),) * 2
         columns = [keys[new].view(np.int64), own.left[at].view(np.int64), own.right[at].view(np.int64), totals[new], lang, word]
         phrases = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PHRASE)], fields=list(_PHRASE))
-        return pa.table({"block": pa.array([block]), "codes": pa.array([codes[seen].tobytes()], pa.binary()),
+        return pa.table({"block": pa.array([block]), "size": pa.array([int(seen.sum())]),
+                         "codes": pa.array([_packed(codes[seen])], pa.binary()),
                          "keys": pa.array([keys.tobytes()], pa.binary()),
                          "phrases": pa.ListArray.from_arrays([0, len(phrases)], phrases)})
 
@@ -158,9 +173,8 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), text.alias("text"),
                        *[F.col("doc_id")] * ("doc_id" in docs.columns))
     total = blocks.text_bytes(docs)
-    bits = blocks.bucket_bits(docs, total)
     block = F.pmod(F.xxhash64(*docs.columns), F.lit(blocks.block_count(docs, total)))
-    relation = _frequent(docs.select("lang", "text", block.alias("block")), _single_words, least, bits)
+    relation = _frequent(docs.select("lang", "text", block.alias("block")), _single_words, least, total // 6)
     words = relation.select(F.inline("phrases"))
     totals = words.where("word = ''").select("lang", F.col("n").alias("total"))
     none = F.array().cast("array<decimal(19,0)>")
@@ -169,7 +183,8 @@ def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
         none.alias("tails")), "words")
     found = []
     for size in range(2, longest + 1):
-        relation = _frequent(relation.select("block", "codes", "keys"), _one_longer, least, bits)
+        held = relation.agg(F.sum("size")).first()[0] or 0
+        relation = _frequent(relation.select("block", "codes", "keys"), _one_longer, least, held)
         left = shorter.select(F.col("key").alias("left"), "lang", "first", "heads", F.col("n").alias("n_left"))
         right = shorter.select(F.col("key").alias("right"), "phrase", "tails", F.col("n").alias("n_right"))
         longer = stored(relation.select(F.inline("phrases")).select("key", "left", "right", "n").join(left, "left").join(
