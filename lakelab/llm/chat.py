@@ -31,10 +31,13 @@ TEMPLATE = Template()
 
 
 def escape(text: Column, template: Template = TEMPLATE) -> Column:
-    """Double backslashes and put one behind the first letter of every control string; colons of roles stay."""
+    """Double backslashes and put one between the first two letters of a control string wherever they meet.
+
+    So no control string is left, however its letters repeat; colons of roles stay.
+    """
     out = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    for control in template.controls:
-        out = F.replace(out, F.lit(control), F.lit(control[0] + "\\" + control[1:]))
+    for first, second in {control[:2] for control in template.controls}:
+        out = F.regexp_replace(out, rf"\Q{first}\E(?=\Q{second}\E)", r"$0\\")
     return out
 
 

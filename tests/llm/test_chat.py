@@ -4,7 +4,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from lakelab.llm.chat import chat_digests, format_chats
+from lakelab.llm.chat import TEMPLATE, chat_digests, escape, format_chats, unescape
 
 
 def sha(text):
@@ -29,3 +29,12 @@ def test_turns_survive_the_template(spark):
     valid = {r.conv_id: r.valid for r in format_chats(turns).select("conv_id", "valid").collect()}
     assert valid[0] and valid[50] and not (valid[51] or valid[52] or valid[53])
     assert format_chats(turns.where(F.lit(False))).count() == 0
+
+
+def test_no_control_string_inside_a_text(spark):
+    # Made-up texts of repeated and nested control letters
+    texts = ["#" * n + tail for n in range(12) for tail in ("", " user: hi", "\\#", "\\")]
+    texts += ["<</turn></turn>", "<\\/turn>", "</</turn>turn>", "#</turn>#\\###"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", escape(F.col("text")).alias("written"))
+    for row in rows.withColumn("back", unescape(F.col("written"))).collect():
+        assert row.back == row.text and not any(control in row.written for control in TEMPLATE.controls)
