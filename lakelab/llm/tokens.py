@@ -1,8 +1,8 @@
 """Fast token ids for whole corpora with a word-splitting BPE tokenizer file.
 
 Such a tokenizer encodes each white-space separated word by itself, so a word's ids can
-be kept and used again. Rare words fill the memory of a task, therefore it is emptied
-at a fixed size; frequent words return to it at once.
+be kept and used again. Rare words would fill the memory of a task, so words that were
+not used again for a while are dropped.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ import tiktoken
 from tokenizers import Tokenizer
 
 KEPT_WORDS = 100_000
+_SEPARATOR = regex.compile(r"[\x1c-\x1f]")  # white space to Python, letters of a word to the tokenizer
+_WORDS = regex.compile(r"\S+")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _OPEN: dict[str, WordTokenizer] = {}
 
@@ -62,13 +64,18 @@ class WordTokenizer(dict):
         encoder, self.ids = word_encoder(path)
         self.merge = encoder._core_bpe.encode_single_piece
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > KEPT_WORDS:
+        if len(self) > KEPT_WORDS:  # what is not asked for until the next time is dropped then
+            self.older = dict(self)
             self.clear()
+        if word in self.older:
+            ids = self[word] = self.older[word]
+            return ids
         if len(self.pieces) > KEPT_WORDS:
             self.pieces.clear()
         if "<|" in word or "İ" in word or "Σ" in word or not unicodedata.is_normalized("NFC", word):
@@ -85,7 +92,9 @@ class WordTokenizer(dict):
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, text.split())) if text else b""
+        if not text:
+            return b""
+        return b"".join(map(self.__getitem__, _WORDS.findall(text) if _SEPARATOR.search(text) else text.split()))
 
 
 def word_tokenizer(path: str) -> WordTokenizer:

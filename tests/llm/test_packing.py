@@ -9,7 +9,7 @@ from lakelab.llm.packing import default_tokenizer, pack_documents
 from lakelab.llm.tokens import word_tokenizer
 
 ODD = [None, "", " ", "It's we've 'SAM' ..'s 12,5% été ΑΣ İx a b c <|endoftext|>x <|startoftext|>",
-       "日本語 text\tmore\r\nlines", "😀😀 ok", "x" * 5000, "a_b-c's'll"]
+       "日本語 text\tmore\r\nlines", "😀😀 ok", "x" * 5000, "a_b-c's'll", "a\x1cb \x1f c\x1d\x1d d"]
 
 
 def test_ids_match_the_tokenizer(medium, spark):
