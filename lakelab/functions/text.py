@@ -48,3 +48,17 @@ def words(text) -> Column:
     """
     parts = F.split(F.lower(F.translate(_col(text), "\u0130\u03a3", "i\u03c3")), WORD_SEPARATORS)
     return F.filter(parts, lambda w: w != F.lit(""))
+
+
+def percent_decoded(text) -> Column:
+    """``text`` with every ``%`` and two hex digits replaced by that byte, read as UTF-8, once only.
+
+    A text with another ``%``, or whose bytes are not valid UTF-8, stays as it is.
+    """
+    text = _col(text)
+    # The hex digits of the whole result: those of the escapes themselves, and of all bytes between them.
+    parts = F.split(text, "%")
+    bytes_ = F.unhex(F.concat(F.hex(F.encode(F.element_at(parts, 1), "UTF-8")), F.array_join(F.transform(
+        F.slice(parts, 2, F.size(parts)), lambda p: F.concat(F.substring(p, 1, 2), F.hex(F.encode(p.substr(F.lit(3), F.length(p)), "UTF-8")))), "")))
+    escaped = text.contains("%") & ~text.rlike("%(?![0-9A-Fa-f]{2})")
+    return F.when(escaped, F.coalesce(F.try_validate_utf8(bytes_.cast("string")), text)).otherwise(text)

@@ -102,6 +102,31 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
 
 
+def shared_histogram(df: DataFrame, by: Sequence[str], value: str, bins: int, cohorts: dict[str, Column]) -> DataFrame:
+    """Histograms of several cohorts over the same equal-width bins, for every ``by`` group at once.
+
+    ``value`` is an integer column and ``cohorts`` maps the name of a count column to the
+    condition of its rows. The bins of a group span its smallest to its largest value, all
+    cohorts together; every bin is present. Places are computed in whole numbers, so no value
+    moves across an edge, and the largest value lies in the last bin. A group with one
+    distinct value has one bin, 0. NULL values are left out.
+    """
+    x = F.col(value).cast("decimal(19,0)")
+    clean = df.where(x.isNotNull())
+    span = clean.groupBy(*by).agg(F.min(x).alias("__lo"), F.max(x).alias("__hi"))
+    place = F.expr(f"({bins} * (CAST(`{value}` AS DECIMAL(19,0)) - __lo)) div nullif(__hi - __lo, 0)")
+    place = F.least(F.coalesce(place, F.lit(0)), F.lit(bins - 1)).cast("int")
+    counts = join_on_keys(clean, span, by).groupBy(*by, place.alias("bin")).agg(
+        *[F.count_if(condition).alias(name) for name, condition in cohorts.items()])
+    last = F.when(F.col("__hi") > F.col("__lo"), bins - 1).otherwise(0)
+    grid = span.withColumn("bin", F.explode(F.sequence(F.lit(0), last)))
+    low, high = (F.col(c).cast("double") for c in ("__lo", "__hi"))
+    return join_on_keys(grid, counts, [*by, "bin"], "left").select(
+        *by, "bin", (low + F.col("bin") * (high - low) / bins).alias("bin_low"),
+        (low + (F.col("bin") + 1) * (high - low) / bins).alias("bin_high"),
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in cohorts])
+
+
 def pearson_r(x: str, y: str) -> Column:
     """Pearson correlation as an aggregate; NULL when either variable is constant or n < 2."""
     sxy = F.regr_sxy(y, x)

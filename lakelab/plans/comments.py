@@ -15,7 +15,7 @@ from lakelab.functions.time import (epoch_seconds_from_text, is_weekend, iso_wee
                                     utc_date_from_epoch)
 from lakelab.operators import hypothesis as H
 from lakelab.operators.regression import linear_trend
-from lakelab.operators.relational import equal_width_histogram, join_on_keys, top_rows_per_group
+from lakelab.operators.relational import equal_width_histogram, join_on_keys, shared_histogram, top_rows_per_group
 from lakelab.sources import schemas
 from lakelab.sources.files import read_json_lines, read_text_lines, write_csv, write_json, write_sorted
 from lakelab.sources.tables import read_table
@@ -273,6 +273,45 @@ def weekend_normality_by_forum_tables(spark: SparkSession, base_dir: str) -> Dat
     return weekend_normality_by_forum(_comments(spark, base_dir))
 
 
+def weekend_count_histogram(comments: DataFrame, bins: int = 49) -> DataFrame:
+    """Histograms of every forum's daily counts on weekdays and on weekends, over the same bins."""
+    return shared_histogram(study_daily_counts(comments), ["subreddit"], "comment_count", bins,
+                            {"weekday_days": ~F.col("is_weekend"), "weekend_days": F.col("is_weekend")})
+
+
+WEEKEND_COUNT_HISTOGRAM_SQL = _DAILY_2012_2013 + """,
+s AS (SELECT *, isodow(date) >= 6 AS we FROM d WHERE date BETWEEN DATE '2012-01-01' AND DATE '2013-12-31'),
+r AS (SELECT subreddit, MIN(comment_count) AS lo, MAX(comment_count) AS hi FROM s GROUP BY 1),
+b AS (SELECT s.subreddit, s.we,
+             CASE WHEN hi = lo THEN 0 ELSE LEAST((49 * (comment_count - lo)) // (hi - lo), 48) END AS bin
+      FROM s JOIN r ON s.subreddit = r.subreddit),
+g AS (SELECT subreddit, lo, hi, unnest(range(CASE WHEN hi = lo THEN 1 ELSE 49 END)) AS bin FROM r)
+SELECT g.subreddit, g.bin::INTEGER AS bin, (lo + g.bin * (hi - lo) / 49.0)::DOUBLE AS bin_low,
+       (lo + (g.bin + 1) * (hi - lo) / 49.0)::DOUBLE AS bin_high,
+       COUNT(*) FILTER (WHERE NOT b.we)::BIGINT AS weekday_days, COUNT(*) FILTER (WHERE b.we)::BIGINT AS weekend_days
+FROM g LEFT JOIN b ON g.subreddit = b.subreddit AND g.bin = b.bin GROUP BY g.subreddit, g.bin, lo, hi
+"""
+
+
+def weekend_count_histogram_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekend_count_histogram(_comments(spark, base_dir))
+
+
+def forum_hour_profile(comments: DataFrame) -> DataFrame:
+    """Observed and expected comments per forum and UTC hour, with a test of whether forums differ in their hours.
+
+    Every stored row with a whole number of epoch seconds counts.
+    """
+    hours = comments.select("subreddit", epoch_seconds_from_text("created_utc").alias("s")).where("s IS NOT NULL").select(
+        "subreddit", F.floor(F.pmod("s", F.lit(86400)) / 3600).cast("int").alias("hour"))
+    return H.chi_square_test(hours, [], "subreddit", "hour").select(
+        "subreddit", "hour", "observed", "expected", F.col("chi2").alias("statistic"), "dof", F.col("p").alias("p_value"))
+
+
+def forum_hour_profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forum_hour_profile(_comments(spark, base_dir))
+
+
 def weekend_effect(comments: DataFrame, forum: str = "canada") -> DataFrame:
     """Twelve tests of weekday against weekend daily comment counts of one forum.
 

@@ -6,10 +6,10 @@ first ``YYYYMMDD-HH`` stamp inside that path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakelab.functions.text import hour_stamp, hour_timestamp
+from lakelab.functions.text import hour_stamp, hour_timestamp, percent_decoded
 from lakelab.operators.relational import ordered_index, top_rows_per_group
 from lakelab.sources import schemas
 from lakelab.sources.files import read_csv, with_source_file, write_sorted
@@ -145,3 +145,23 @@ FROM f LEFT JOIN s ON f.title = s.title
 
 def page_popularity_comparison_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_popularity_comparison(_pagecounts(spark, base_dir))
+
+
+def article_daily_views(pagecounts: DataFrame) -> DataFrame:
+    """Views of every article per day, over all spellings of its title, beside the day before.
+
+    Rows without a valid hour in their path are left out. An encoded and a plain title are
+    one article; nothing else about titles is normalised.
+    """
+    day = F.to_date(hour_timestamp("file_name"))
+    views = pagecounts.select(day.alias("day"), "language", "title", "times_requested").where("day IS NOT NULL").groupBy(
+        "day", "language", "title").agg(F.sum("times_requested").alias("views"))  # decodes each title once a day
+    views = views.groupBy("day", "language", percent_decoded("title").alias("article")).agg(
+        F.coalesce(F.sum("views"), F.lit(0)).alias("views"))
+    by_day = Window.partitionBy("language", "article").orderBy("day")
+    return views.withColumn("previous_views", F.when(
+        F.lag("day").over(by_day) == F.date_sub("day", 1), F.lag("views").over(by_day)))
+
+
+def article_daily_views_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return article_daily_views(_pagecounts(spark, base_dir))

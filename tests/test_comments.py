@@ -15,6 +15,7 @@ SQL_CASES = [
     (C.daily_comment_counts_tables, C.DAILY_COMMENT_COUNTS_SQL),
     (C.iso_week_comment_means_tables, C.ISO_WEEK_COMMENT_MEANS_SQL),
     (C.rating_residual_histogram_tables, C.RATING_RESIDUAL_HISTOGRAM_SQL),
+    (C.weekend_count_histogram_tables, C.WEEKEND_COUNT_HISTOGRAM_SQL),
 ]
 
 
@@ -153,3 +154,30 @@ def test_weekend_effect_statistics_by_hand(spark, medium):
     assert got["weekly_ttest"].statistic == pytest.approx(t_stat(a, b), rel=1e-9)
     u = sum((x > y) + 0.5 * (x == y) for x in a for y in b)
     assert got["weekly_utest"].statistic == pytest.approx(u, rel=1e-12)
+
+
+def test_histogram_edges_are_exact(spark):
+    """Values on an edge open the next bin, also where a quotient of doubles would fall short."""
+    from lakelab.operators.relational import shared_histogram
+    rows = [("a", v, v % 2 == 0) for v in range(3, 3 + 49 * 7 + 1)] + [("b", 5, True), ("b", 5, False), (None, 10 ** 18, True),
+                                                                   (None, -10 ** 18, False), ("c", None, True)]
+    df = spark.createDataFrame(rows, "g string, v long, even boolean")
+    got = {(r.g, r.bin): r for r in shared_histogram(df, ["g"], "v", 49, {"even": F.col("even"), "odd": ~F.col("even")}).collect()}
+    assert len(got) == 49 + 1 + 49
+    for k in range(49):
+        inside = [v for g, v, _ in rows if g == "a" and ((v - 3) // 7 == k or k == 48 and v == 3 + 49 * 7)]
+        assert (got["a", k].even, got["a", k].odd) == (sum(v % 2 == 0 for v in inside), sum(v % 2 for v in inside))
+        assert (got["a", k].bin_low, got["a", k].bin_high) == (pytest.approx(3 + 7 * k), pytest.approx(10 + 7 * k))
+    assert tuple(got["b", 0]) == ("b", 0, 5.0, 5.0, 1, 1)
+    assert (got[None, 0].odd, got[None, 48].even) == (1, 1)
+
+
+def test_forum_hours_by_hand(spark):
+    # made-up comment times: forum x writes at 0 and 1 o'clock, y mostly at 1
+    times = [("x", "0"), ("x", "3599"), ("x", "3600"), ("y", "90000"), ("y", "-82800"), ("y", "7199"), ("y", "86400"), ("y", "1.5"), ("y", "")]
+    got = {(r.subreddit, r.hour): r for r in C.forum_hour_profile(spark.createDataFrame(times, "subreddit string, created_utc string")).collect()}
+    assert {k: r.observed for k, r in got.items()} == {("x", 0): 2, ("x", 1): 1, ("y", 0): 1, ("y", 1): 3}
+    assert got["x", 0].expected == pytest.approx(9 / 7)
+    statistic = (5 / 7 - 0.5) ** 2 * (7 / 9 + 7 / 12 + 7 / 12 + 7 / 16)
+    for r in got.values():
+        assert (r.statistic, r.dof, r.p_value) == (pytest.approx(statistic), 1, pytest.approx(math.erfc(math.sqrt(statistic / 2))))

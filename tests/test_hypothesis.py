@@ -90,15 +90,20 @@ def test_normality_against_formula(spark):
     assert r.p == pytest.approx(math.exp(-(z1 * z1 + z2 * z2) / 2), rel=1e-9)
 
 
-def test_tail_areas_against_commons_math(spark):
-    # Spark ships Apache Commons Math; its special functions give an independent check.
-    row = spark.sql("""SELECT
-        reflect('org.apache.commons.math3.special.Beta', 'regularizedBeta', 0.3D, 2.5D, 4.0D) AS beta,
-        reflect('org.apache.commons.math3.special.Gamma', 'regularizedGammaQ', 3.5D, 2.2D) AS gam,
-        reflect('org.apache.commons.math3.special.Erf', 'erfc', 1.7D) AS erfc""").first()
-    assert D.betainc_reg(2.5, 4.0, 0.3) == pytest.approx(float(row.beta), rel=1e-12)
-    assert D.gammaincc_reg(3.5, 2.2) == pytest.approx(float(row.gam), rel=1e-12)
-    assert D.normal_two_sided(1.7 * math.sqrt(2)) == pytest.approx(float(row.erfc), rel=1e-12)
+def test_tail_areas_against_closed_forms(spark):
+    """A few degrees of freedom have elementary tail areas; far tails keep their relative precision."""
+    cases = [
+        (D.t_two_sided_p, (2.5, 1), 1 - 2 / math.pi * math.atan(2.5)),
+        (D.t_two_sided_p, (-1.3, 2), 1 - 1.3 / math.sqrt(2 + 1.3 ** 2)),
+        (D.chi2_upper_p, (600.0, 2), math.exp(-300)), (D.chi2_upper_p, (3.0, 4), 2.5 * math.exp(-1.5)), (D.chi2_upper_p, (0.0, 3), 1),
+        (D.f_upper_p, (70.0, 2, 40), (1 + 140 / 40) ** -20), (D.f_upper_p, (0.0, 3, 5), 1),
+        (D.normal_two_sided_p, (-12.0,), math.erfc(12 / math.sqrt(2))), (D.normal_two_sided_p, (0.4,), math.erfc(0.4 / math.sqrt(2)))]
+    row = spark.range(1).select(*[f(*[F.lit(float(x)) for x in args]) for f, args, _ in cases]).first()
+    for got, (_, args, want) in zip(row, cases):
+        assert got == pytest.approx(want, rel=1e-9), args
+    unknown = [D.t_two_sided_p(F.lit(None).cast("double"), F.lit(2.0)), D.chi2_upper_p(F.lit(math.nan), F.lit(1.0)),
+               D.chi2_upper_p(F.lit(1.0), F.lit(0.0))]
+    assert list(spark.range(1).select(*unknown).first()) == [None] * 3
 
 
 def test_studentized_range_table_values():
@@ -106,6 +111,66 @@ def test_studentized_range_table_values():
     assert D.studentized_range_quantile(0.95, 3, 20) == pytest.approx(3.578, abs=2e-3)
     assert D.studentized_range_quantile(0.95, 2, 10) == pytest.approx(3.151, abs=2e-3)
     assert D.studentized_range_quantile(0.95, 5, 30) == pytest.approx(4.102, abs=2e-3)
+    assert D.studentized_range_quantile(0.95, 3, 1e7) == pytest.approx(3.314, abs=2e-3)
+    assert D.studentized_range_quantile(0.95, 2, 1) == pytest.approx(17.97, rel=2e-2)
+    # two samples: the t distribution
+    assert D.studentized_range_upper(3.0, 2, 2) == pytest.approx(1 - 3 / math.sqrt(4 + 9), rel=1e-3)
+
+
+def test_chi_square_table_of_any_size(spark):
+    rng = np.random.default_rng(8)
+    rows = [(t, f"r{i}", j) for t, size in (("x", (4, 5)), ("y", (2, 2)), (None, (1, 3))) for i in range(size[0])
+            for j in range(size[1]) for _ in range(rng.integers(1, 9) * ((i, j) != (1, 1) or t == "y"))]
+    rows += [("z", None, 1), ("z", None, 1), ("z", "a", 2)]
+    df = spark.createDataFrame(rows, "t string, r string, c int")
+    got = H.chi_square_test(df, ["t"], "r", "c").collect()
+    for t in {r[0] for r in rows}:
+        own = [r[1:] for r in rows if r[0] == t]
+        names, hours = sorted({r for r, _ in own}, key=str), sorted({c for _, c in own})
+        o = np.array([[own.count((r, c)) for c in hours] for r in names], float)
+        e = o.sum(1, keepdims=True) * o.sum(0) / o.sum()
+        dof = (len(names) - 1) * (len(hours) - 1)
+        off = np.abs(o - e) if dof != 1 else np.maximum(np.abs(o - e) - 0.5, 0)
+        cells = {(x.r, x.c): x for x in got if x.t == t}
+        assert len(cells) == o.size
+        for (i, r), (j, c) in [(a, b) for a in enumerate(names) for b in enumerate(hours)]:
+            assert (cells[r, c].observed, cells[r, c].dof) == (o[i, j], dof)
+            assert cells[r, c].expected == pytest.approx(e[i, j])
+            assert cells[r, c].chi2 == pytest.approx((off ** 2 / e).sum(), abs=1e-12)
+            assert (cells[r, c].p == 1) == (cells[r, c].chi2 == 0)
+    assert H.chi_square_test(df.limit(0), [], "r", "c").count() == 0
+
+
+def test_comparison_intervals_against_pairs(spark):
+    rng = np.random.default_rng(9)
+    groups = {("a", n): rng.normal(k, 1 + k / 9, n).tolist() for k, n in enumerate([5, 9, 30, 4])}
+    groups |= {("b", 6): [1.0, 2.0, 3.0, 4.0, 5.0, 6.0], ("b", 3): [5.0, 6.0, 8.0]} | {("c", 1): [2.0]} | {("d", 1): [1.0], ("d", 2): [3.0] * 2}
+    rows = [(t, n, v) for (t, n), values in groups.items() for v in values] + [("a", None, 3.0), ("a", 5, None)]
+    got = {(r.t, r.g): r for r in H.comparison_intervals(spark.createDataFrame(rows, "t string, g int, v double"), ["t"], "g", "v").collect()}
+    assert got.keys() == groups.keys() and got["c", 1].lower is None
+    for t in "ab":
+        own = {n: np.array(v) for (s, n), v in groups.items() if s == t}
+        k, total = len(own), sum(own)
+        mse = sum(((v - v.mean()) ** 2).sum() for v in own.values()) / (total - k)
+        d = {(i, j): math.sqrt(mse / i + mse / j) for i in own for j in own if i != j}
+        everything = sum(d.values()) / 2
+        q = D.studentized_range_quantile(0.95, k, total - k)
+        for i, v in own.items():
+            near = sum(x for (a, _), x in d.items() if a == i)
+            w = everything / 2 if k == 2 else ((k - 1) * near - everything) / ((k - 1) * (k - 2))
+            assert (got[t, i].n, got[t, i].mean) == (i, pytest.approx(v.mean()))
+            assert got[t, i].upper - v.mean() == pytest.approx(q * w / math.sqrt(2), rel=1e-6)
+            assert v.mean() - got[t, i].lower == pytest.approx(q * w / math.sqrt(2), rel=1e-6)
+
+
+def test_equal_sizes_give_disjoint_intervals_for_pairs_that_differ(spark):
+    rng = np.random.default_rng(11)
+    rows = [(1, g, float(v)) for g, shift in enumerate([0, 0.3, 0.9, 1.6, 1.7]) for v in rng.normal(shift, 1, 25)]
+    df = spark.createDataFrame(rows, "t int, g int, v double")
+    own = {r.g: r for r in H.comparison_intervals(df, ["t"], "g", "v").collect()}
+    for pair in H.tukey_hsd(df, ["t"], "g", "v").collect():
+        a, b = own[pair.group1], own[pair.group2]
+        assert pair.reject == (a.upper < b.lower or b.upper < a.lower)
 
 
 @pytest.mark.parametrize("scale", ["medium", "odd"])

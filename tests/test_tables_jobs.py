@@ -77,3 +77,38 @@ def test_monthly_matrix(spark, medium, tmp_out):
     m = W.station_month_matrix(monthly, "total_precipitation")
     assert m.columns == ["station"] + W.MONTHS
     assert m.count() == monthly.select("station").distinct().count()
+
+
+def test_daily_views_of_all_spellings(spark):
+    from datetime import date
+    titles = {"Caf%C3%A9": "Café", "Caf%c3%a9": "Café", "Café": "Café", "%2541": "%41", "100%": "100%", "100%_x%41": "100%_x%41",
+              "%C3": "%C3", "%C3%28": "%C3%28", "a%zz": "a%zz", "%E2%82%AC": "€", "a%00b": "a\0b", "%F0%9F%98%80!": "😀!", "": "", "é%41": "éA"}
+    hour = "x/pagecounts-2016080{}-{}0000.gz"
+    rows = [(hour.format(1, "23"), "en", t, 1, 0) for t in titles] + [(hour.format(2, "00"), "en", "Café", None, 0)]
+    rows += [(hour.format(4, "00"), "en", "Caf%C3%A9", 7, 0), (hour.format(1, "24"), "en", "Café", 9, 0), ("x", "en", "Café", 9, 0),
+             (hour.format(2, "00"), "En", "Café", 3, 0)]
+    df = spark.createDataFrame(rows, "file_name string, language string, title string, times_requested long, total_bytes long")
+    got = {(r.day.day, r.language, r.article): (r.views, r.previous_views) for r in P.article_daily_views(df).collect()}
+    want = {(1, "en", a): (sum(b == a for b in titles.values()), None) for a in titles.values()}
+    assert got == want | {(2, "en", "Café"): (0, 3), (4, "en", "Café"): (7, None), (2, "En", "Café"): (3, None)}
+
+
+def test_daily_views_against_python(spark, medium):
+    from collections import Counter
+    from datetime import datetime, timedelta
+    from urllib.parse import unquote_to_bytes
+    import re
+
+    def decoded(title):
+        try:
+            return title if re.search("%(?![0-9A-Fa-f]{2})", title) else unquote_to_bytes(title).decode()
+        except UnicodeDecodeError:
+            return title
+
+    from lakelab.sources.tables import read_table
+    views = Counter()
+    for r in read_table(spark, medium, "pagecounts").collect():
+        day = datetime.strptime(re.search("[0-9]{8}-[0-9]{2}", r.file_name)[0], "%Y%m%d-%H").date()
+        views[day, r.language, decoded(r.title)] += r.times_requested or 0
+    want = {(d, w, a, n, views.get((d - timedelta(1), w, a))) for (d, w, a), n in views.items()}
+    assert {tuple(r) for r in P.article_daily_views_tables(spark, medium).collect()} == want
