@@ -1,10 +1,8 @@
 """Series smoothers: robust LOWESS and the Kalman filter / Rauch-Tung-Striebel smoother.
 
-Both run per series with ``groupBy(...).applyInPandas``: Spark shuffles the
-rows so that each series arrives whole, sorted, at one Python worker over
-Arrow, and many series are smoothed in parallel. The exact methods therefore
-hold one series per task; for series too long for that, ``chunked_kalman``
-and ``anchor_lowess`` split a series into bounded, overlapping pieces.
+The numeric cores work on one series in memory. Exact versions for series of any
+length are in ``lowess_chunks`` and ``kalman_scan``; ``chunked_kalman`` and
+``anchor_lowess`` are cheaper approximations in bounded, overlapping pieces.
 """
 
 from __future__ import annotations
@@ -109,22 +107,6 @@ def lowess_fit(x: np.ndarray, y: np.ndarray, frac: float, iters: int = 3,
     return _fit_at(x, y, robust, at, _window_starts(x, at, r), r)
 
 
-def lowess_by_series(df: DataFrame, by: Sequence[str], x: str, y: str, frac: float, iters: int = 3,
-                     out: str = "smoothed") -> DataFrame:
-    """LOWESS of every series (rows sharing ``by``), returned beside each input row."""
-    ship_library(df.sparkSession)
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType())])
-
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(x, kind="mergesort").reset_index(drop=True)
-        xs = pdf[x].to_numpy(dtype=float)
-        ys = pdf[y].to_numpy(dtype=float)
-        pdf[out] = lowess_fit(xs, ys, frac, iters)
-        return pdf
-
-    return df.groupBy(*by).applyInPandas(smooth, schema)
-
-
 # ---------------------------------------------------------------- Kalman (numeric core)
 
 def kalman_smooth(obs: np.ndarray, transition: np.ndarray, obs_cov: np.ndarray, trans_cov: np.ndarray,

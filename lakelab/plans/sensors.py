@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakelab.functions.time import epoch_seconds
 from lakelab.operators import smoothing as S
 from lakelab.operators.kalman_scan import kalman_smooth_chunked
+from lakelab.operators.lowess_chunks import lowess_long_series
 from lakelab.operators.regression import least_squares
 from lakelab.operators.relational import equal_width_histogram, ordered_index
 from lakelab.sources import schemas
@@ -48,6 +49,20 @@ def _sysinfo(spark, base_dir):
     return read_table(spark, base_dir, "sysinfo")
 
 
+def _clean(readings: DataFrame) -> DataFrame:
+    """One row per (host, timestamp), NaN turned into NULL."""
+    clean = readings.dropDuplicates(["host", "timestamp"]).select(
+        "host", "timestamp", *[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) for c in SENSORS])
+    return clean.where(F.col("host").isNotNull() & F.col("timestamp").isNotNull())
+
+
+def _in_order(readings: DataFrame) -> DataFrame:
+    """Adds ``seq``, the position of a reading within its host."""
+    return ordered_index(readings, order=[F.col("timestamp")],
+                         chunks=[("__day", F.floor(F.unix_seconds("timestamp") / SECONDS_PER_CHUNK_DAY), True)],
+                         by=["host"], name="seq")
+
+
 def sysinfo_ingest(readings: DataFrame) -> DataFrame:
     """One row per (host, timestamp), NaN turned into NULL, and ``seq`` = position within the host.
 
@@ -56,13 +71,7 @@ def sysinfo_ingest(readings: DataFrame) -> DataFrame:
     shifted by the running count of the host's earlier days, so no task sorts
     a whole host.
     """
-    clean = readings.dropDuplicates(["host", "timestamp"]).select(
-        "host", "timestamp", *[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) for c in SENSORS])
-    clean = clean.where(F.col("host").isNotNull() & F.col("timestamp").isNotNull())
-    ranked = ordered_index(clean, order=[F.col("timestamp")],
-                           chunks=[("__day", F.floor(F.unix_seconds("timestamp") / SECONDS_PER_CHUNK_DAY), True)],
-                           by=["host"], name="seq")
-    return ranked.select("host", "timestamp", "seq", *SENSORS)
+    return _in_order(_clean(readings)).select("host", "timestamp", "seq", *SENSORS)
 
 
 SYSINFO_INGEST_SQL = """
@@ -93,10 +102,13 @@ def sysinfo_ingest_job(spark: SparkSession, input_path: str, output_dir: str) ->
 # ---------------------------------------------------------------- smoothing
 
 def lowess_temperature(readings: DataFrame, frac: float = LOWESS_FRACTION) -> DataFrame:
-    """Robust LOWESS of each host's temperature over time (x = epoch seconds)."""
-    clean = sysinfo_ingest(readings).where(F.col("temperature").isNotNull()) \
-        .select("host", "timestamp", "temperature", epoch_seconds("timestamp").alias("__x"))
-    sm = S.lowess_by_series(clean, ["host"], "__x", "temperature", frac)
+    """Robust LOWESS of each host's temperature over time (x = epoch seconds).
+
+    Exact, and computed in chunks of a host's readings (see ``lowess_long_series``).
+    """
+    clean = _clean(readings).where(F.col("temperature").isNotNull()).select(
+        "host", "timestamp", "temperature", epoch_seconds("timestamp").alias("__x"))
+    sm = lowess_long_series(_in_order(clean), ["host"], "seq", "__x", "temperature", frac)
     return sm.select("host", "timestamp", "temperature", "smoothed")
 
 

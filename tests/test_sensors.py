@@ -161,3 +161,12 @@ def test_temperature_anomalies_against_pandas(spark, medium):
         sure = g[np.abs(g.residual) > 3 * scale_hi]
         maybe = g[np.abs(g.residual) > 3 * scale_lo]
         assert set(sure.timestamp) <= set(flagged.timestamp) <= set(maybe.timestamp)
+
+
+def test_temperature_curve_equals_whole_series(spark, medium):
+    """The chunked smoother gives each host the curve that a fit of its whole series gives."""
+    got = S.lowess_smooth_temperature_tables(spark, medium).toPandas()
+    for _, own in got.groupby("host"):
+        own = own.sort_values("timestamp")
+        x = own.timestamp.astype("int64").to_numpy() / (1e9 if own.timestamp.dtype == "datetime64[ns]" else 1e6)
+        assert np.allclose(own.smoothed, lowess_fit(x, own.temperature.to_numpy(), 0.07), atol=1e-5)
