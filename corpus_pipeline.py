@@ -42,8 +42,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """As many copies of every document as the target shares of clean, poor and toxic words ask for."""
     prepare(spark)
     copies = mix_to_targets(docs, labelled_domains(docs, read_table(spark, folder, "labels")))
-    copies = copies.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    copies = copies.where("copies > 0").select("key", "copies").distinct()  # equal rows have equal copies
+    mixed = docs.withColumn("key", F.xxhash64("doc_id", "text")).join(copies, "key")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,19 +10,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lakelab.llm.blocks import slices
 from lakelab.llm.components import stored
 from lakelab.llm.hashing import hash_spans, mix, string_buffers, word_spans
 from lakelab.llm.labelled import labelled_sample
+from lakelab.llm.toxicity import automaton, evidence, learn_lexicon
 from lakelab.session import prepare
 from lakelab.sources.tables import read_table
 
 SAMPLE_TEXTS = 20_000
 BINS = 1 << 16
 SURPRISE = 6.0
-STEPS = 60
+STEPS = 80
 TOLERANCE = 1e-4
 # Shares of all words that the mixed corpus should have for each domain of the labels table.
 TARGETS = {"clean": 0.97, "poor": 0.02, "toxic": 0.01}
@@ -41,17 +44,30 @@ def _bins(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class DomainModel:
-    """Naive Bayes over hashed words, its evidence tempered so that probabilities are honest."""
+    """Posteriors of a text from the evidence of its words and a few figures of its form."""
 
-    def __init__(self, domains: list[str], weights: np.ndarray, prior: np.ndarray, temper: float):
-        self.domains, self.weights, self.prior, self.temper = domains, weights, prior, temper
+    def __init__(self, weights: np.ndarray, lexicons: list[dict[str, float]]):
+        self.weights, self.lexicons = weights, lexicons  # evidence for each domain and bin; telling words of rarer domains
+        self.slopes, self.offsets = np.zeros((len(weights), 2 * len(weights) + 2 * len(lexicons) + 3)), np.zeros(len(weights))
 
-    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(evidence for each domain, length, variety and word length; number of words) of each text."""
         owner, bins, sizes = _bins(texts)
-        return np.stack([np.bincount(owner, w[bins], minlength=len(sizes)) for w in self.weights], axis=1), sizes
-
-    def probabilities(self, evidence: np.ndarray) -> np.ndarray:
-        z = self.prior + self.temper * evidence
+        found = [w[bins] for w in self.weights]
+        columns = [np.bincount(owner, f, minlength=len(sizes)) / np.sqrt(sizes + 1) for f in found]
+        for f in found:
+            columns.append(np.zeros(len(sizes)))
+            np.maximum.at(columns[-1], owner, f)
+        for lexicon in self.lexicons:
+            matcher = automaton(lexicon)
+            columns += np.array([evidence(t, matcher) for t in texts.to_pylist()], float).reshape(-1, 2).T.tolist()
+        held = np.maximum(sizes, 1)
+        length = np.diff(string_buffers(texts)[1])
+        columns += [np.log1p(sizes), np.bincount(owner, minlength=len(sizes)) / held, np.log1p(length / held)]
+        return np.stack(columns, axis=1), sizes
+
+    def probabilities(self, features: np.ndarray) -> np.ndarray:
+        z = features @ self.slopes.T + self.offsets
         p = np.exp(z - z.max(axis=1, keepdims=True))
         return p / p.sum(axis=1, keepdims=True)
 
@@ -59,7 +75,8 @@ class DomainModel:
 def learn_domains(labelled: DataFrame, domains: list[str], sample: int = SAMPLE_TEXTS) -> DomainModel:
     """A model from ``labelled`` (text, domain), of which at most about ``sample`` rows are read, chosen by hash.
 
-    Half of the rows fit the word weights, the other half the weight of all evidence.
+    Half of the rows give each word its evidence, and every domain but the largest a lexicon of
+    telling words; on the other half, a logistic regression learns what the evidence is worth. Domains without labelled texts get no share of any text.
     """
     labelled = labelled.where(F.col("domain").isin(domains) & F.col("text").isNotNull())
     part = min(1.0, sample / max(1, labelled.count()))
@@ -87,85 +104,94 @@ def learn_domains(labelled: DataFrame, domains: list[str], sample: int = SAMPLE_
     usual = total[:, :BINS].sum(axis=0) / number.sum()
     surprise = np.abs(total[:, :BINS] - number * usual) / np.sqrt(number * usual * (1 - np.minimum(usual, 0.999)) + 1)
     weights[:, surprise.max(axis=0) < SURPRISE] = 0
-    model = DomainModel(domains, weights.astype(np.float32), np.log(number[:, 0] / number.sum()), 0.0)
+    even = chosen.where("h % 2 = 0")
+    rarer = np.argsort(-number[:, 0], kind="stable")[1:]
+    model = DomainModel(weights.astype(np.float32), [
+        learn_lexicon(even.select("text", (F.col("domain") == domains[k]).cast("int").alias("toxic")), sample) for k in rarer])
 
-    def tested(batches):
+    def described(batches):
         for batch in slices(batches):
-            label = np.array([domains.index(d) for d in batch.column("domain").to_pylist()], int)
-            evidence, _ = model.evidence(batch.column("text"))
-            losses = []
-            for t in tempers:
-                model.temper = t
-                p = model.probabilities(evidence)[np.arange(len(label)), label]
-                losses.append(-np.log(np.maximum(p, 1e-9)).sum())
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(tempers)), pa.int64()), pa.array(losses, pa.float64())],
-                                             ["t", "loss"])
-
-    tempers = [0.0, *np.geomspace(0.003, 3, 19).tolist()]
-    best = chosen.where("h % 2 = 1").mapInArrow(tested, "t long, loss double").groupBy("t").agg(
-        F.sum("loss").alias("loss")).orderBy("loss", "t").first()
-    model.temper = tempers[best.t] if best else 0.0
+            features, _ = model.features(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("domain"), pa.array(list(features), pa.list_(pa.float64()))], ["domain", "x"])
+
+    rows = stored(chosen.where("h % 2 = 1").mapInArrow(described, "domain string, x array<double>"), "features")
+    seen = sorted(domains.index(r.domain) for r in rows.select("domain").distinct().collect())
+    if seen:
+        model.offsets = np.full(len(domains), -np.inf)
+        model.offsets[seen] = 0
+    if len(seen) > 1:
+        label = F.array_position(F.array(*[F.lit(domains[k]) for k in seen]), F.col("domain")) - 1
+        fit = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60).fit(
+            rows.select(label.cast("double").alias("label"), array_to_vector("x").alias("features")))
+        model.slopes[seen], model.offsets[seen] = fit.coefficientMatrix.toArray(), fit.interceptVector.toArray()
     return model
 
 
-def _rates(p: np.ndarray, moves: list[np.ndarray]) -> np.ndarray:
+def _rates(p: np.ndarray, steps: list[tuple[float, np.ndarray]]) -> np.ndarray:
     """Rates after all projected steps so far; they follow from a document's probabilities alone."""
-    rate = np.ones(len(p))
-    for move in moves:
-        rate = np.maximum(0, rate - p @ move)
+    before = rate = np.ones(len(p))
+    for push, move in steps:
+        before, rate = rate, np.maximum(0, rate + push * (rate - before) - p @ move)
     return rate
 
 
-def fit_moves(rows: DataFrame, targets: np.ndarray) -> list[np.ndarray]:
+def fit_steps(rows: DataFrame, targets: np.ndarray) -> list[tuple[float, np.ndarray]]:
     """Projected gradient steps for ``rows`` (words, p) towards the ``targets``, shares of all words.
 
-    Gradients are scaled by the inverse second moments of the probabilities, so rare
-    domains move as fast as frequent ones. A step that does not help is undone and halved.
+    Gradients are scaled by the inverse second moments of the probabilities, so rare domains
+    move as fast as frequent ones and a whole step never overshoots. Steps gain momentum until
+    one of them does harm; they end at the targets, or where even a plain step no longer helps.
     """
-    def summed(moves: list[np.ndarray], second: bool = False):
+    size = len(targets)
+
+    def summed(steps: list, second: bool = False):
         def part(batches):
-            size = len(targets)
             total, square = np.zeros(size), np.zeros((size, size))
             for batch in batches:
                 p = np.array(batch.column("p").to_pylist(), float).reshape(-1, size)
                 words = batch.column("words").to_numpy().astype(float)
-                total += (words * _rates(p, moves)) @ p
+                total += (words * _rates(p, steps)) @ p
                 if second:
                     square += (p * words[:, None]).T @ p
             values = np.append(total, square if second else [])
             yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int64()), pa.array(values)], ["k", "v"])
         found = rows.select("words", "p").mapInArrow(part, "k long, v double").groupBy("k").agg(F.sum("v")).collect()
-        out = np.zeros(len(targets) * (len(targets) + 1 if second else 1))
+        out = np.zeros(size * (size + 1 if second else 1))
         for k, v in found:
             out[k] = v
         return out
 
-    size, moves = len(targets), []
     start = summed([], True)
     words = start[:size].sum()
     if not words:
         return []
-    scale = np.linalg.pinv(start[size:].reshape(size, size) / words + 1e-6 * np.eye(size))
-    gap, step = start[:size] / words - targets, 1.0
+    scale = np.linalg.pinv(start[size:].reshape(size, size) / words + 1e-9 * np.eye(size))
+    steps, run = [], 0
+    before = gap = start[:size] / words - targets
     for _ in range(STEPS):
-        if np.abs(gap).max() < TOLERANCE or step < 1e-3:
+        if np.abs(gap).max() < TOLERANCE:
+            break
+        push = run / (run + 3)
+        tried = [*steps, (push, scale @ (gap + push * (gap - before)))]
+        new = summed(tried) / words - targets
+        gain = 1 - (new @ scale @ new) / (gap @ scale @ gap)
+        if gain > 0:
+            steps, before, gap, run = tried, gap, new, run + 1
+        elif run:
+            run = 0
+            continue
+        if gain < 1e-3 and not run:
             break
-        tried = [*moves, step * scale @ gap]
-        new = summed(tried)[:size] / words - targets
-        if np.linalg.norm(new) < np.linalg.norm(gap):
-            moves, gap = tried, new
-        else:
-            step /= 2
-    return moves
+    return steps
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
-    """(doc_id, words, probabilities, rate, copies) for every row of ``docs`` (doc_id, text, ...).
+    """(doc_id, key, words, probabilities, rate, copies) for every row of ``docs`` (doc_id, text, ...).
 
     ``labelled`` (text, domain) teaches the domains named in ``targets``, whose values are the
     wanted shares of all words. ``rate`` is the document's expected number of copies;
     ``copies`` rounds it up or down by a hash of id and text, so totals are kept and a rerun
-    gives the same corpus. Null and empty texts hold no words and keep the rate that their
+    gives the same corpus. ``key`` is that hash, xxhash64(doc_id, text). Null and empty texts hold no words and keep the rate that their
     probabilities give. Targets that no rates can reach are approached as far as possible.
     """
     targets = targets or TARGETS
@@ -175,25 +201,26 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
 
     def judged(batches):
         for batch in slices(batches):
-            evidence, sizes = model.evidence(batch.column("text"))
+            features, sizes = model.features(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("u"), pa.array(sizes, pa.int64()),
-                 pa.array(list(model.probabilities(evidence)), pa.list_(pa.float64()))], ["doc_id", "u", "words", "p"])
+                [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()),
+                 pa.array(list(model.probabilities(features)), pa.list_(pa.float64()))], ["doc_id", "key", "words", "p"])
 
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    docs = docs.withColumn("u", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30))
-    rows = stored(docs.mapInArrow(judged, f"doc_id {kind}, u double, words long, p array<double>"), "domains")
-    moves = fit_moves(rows, np.array([targets[d] for d in domains]))
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    rows = stored(docs.mapInArrow(judged, f"doc_id {kind}, key long, words long, p array<double>"), "domains")
+    steps = fit_steps(rows, np.array([targets[d] for d in domains]))
 
     def rated(batches):
         for batch in batches:
             p = np.array(batch.column("p").to_pylist(), float).reshape(-1, len(domains))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(p, moves))], [*batch.schema.names, "rate"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(p, steps))], [*batch.schema.names, "rate"])
 
-    rows = rows.mapInArrow(rated, f"doc_id {kind}, u double, words long, p array<double>, rate double")
+    rows = rows.mapInArrow(rated, f"doc_id {kind}, key long, words long, p array<double>, rate double")
     named = F.map_from_arrays(F.array(*map(F.lit, domains)), "p")
-    return rows.select("doc_id", "words", named.alias("probabilities"), "rate",
-                       F.floor(F.col("rate") + F.col("u")).alias("copies"))
+    by_hash = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
+    return rows.select("doc_id", "key", "words", named.alias("probabilities"), "rate",
+                       F.floor(F.col("rate") + by_hash).alias("copies"))
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
