@@ -24,7 +24,6 @@ WINDOW = 4096
 END_ID = 2
 SHARD_BYTES = 3 << 20
 NEIGHBOURS = 24
-QUERY_TERMS = 64
 K1, B = 1.2, 0.75
 
 
@@ -45,19 +44,19 @@ class _Index:
         self.terms, self.own = terms[order], np.searchsorted(self.docs[order], np.arange(len(texts) + 1))
 
     def scores(self, doc: int) -> np.ndarray:
-        """The BM25 score of every document for the QUERY_TERMS rarest terms of ``doc``."""
+        """The BM25 score of every document for all terms of ``doc``."""
         terms = self.terms[self.own[doc]:self.own[doc + 1]]
-        if len(terms) > QUERY_TERMS:
-            held = self.heads[terms + 1] - self.heads[terms]
-            shared = terms[held > 1]
-            terms = shared[np.argsort(held[held > 1], kind="stable")[:QUERY_TERMS]]
         heads, n = self.heads[terms], self.heads[terms + 1] - self.heads[terms]
         at = np.arange(n.sum()) + np.repeat(heads - np.cumsum(n) + n, n)
         return np.bincount(self.docs[at], self.weights[at], minlength=len(self.own) - 1)
 
 
-def pack_shard(texts: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
-    """(document, start, length, sequence, offset) of pieces that cover every document once."""
+def pack_shard(texts: list[np.ndarray], window: int = WINDOW, ids: np.ndarray | None = None) -> list[tuple[int, int, int, int, int]]:
+    """(document, start, length, sequence, offset) of pieces that cover every document once.
+
+    Documents with equal ``ids`` are copies, which share a sequence only if no other document is left.
+    """
+    ids = np.arange(len(texts)) if ids is None else ids
     pieces, sequence = [], 0
     start = np.zeros(len(texts), np.int64)
     for k, text in enumerate(texts):
@@ -70,12 +69,13 @@ def pack_shard(texts: list[np.ndarray], window: int = WINDOW) -> list[tuple[int,
     for seed in np.argsort(-left, kind="stable"):
         if not left[seed]:
             continue
-        filled, scores = 0, None
-        choice = [seed]
+        filled, scores, met = 0, None, set()
+        choice, only_copies = [seed], False
         while filled < window:
             for k in choice:
                 n = int(min(left[k], window - filled))
-                if n:
+                if n and (ids[k] not in met or only_copies):
+                    met.add(ids[k])
                     pieces.append((int(k), int(start[k]), n, sequence, filled))
                     start[k] += n
                     left[k] -= n
@@ -83,7 +83,9 @@ def pack_shard(texts: list[np.ndarray], window: int = WINDOW) -> list[tuple[int,
             if filled == window or not left.any():
                 break
             scores = index.scores(seed) if scores is None else scores
-            open_ = np.flatnonzero(left)
+            open_ = np.flatnonzero((left > 0) & ~np.isin(ids, list(met)))
+            only_copies = not len(open_)
+            open_ = np.flatnonzero(left) if only_copies else open_
             near = scores[open_]
             if len(open_) > NEIGHBOURS:
                 part = np.argpartition(-near, NEIGHBOURS)[:NEIGHBOURS]
@@ -99,7 +101,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
     A document is the ids that the tokenizer file gives its text, then ``end_id``; null and
     empty texts are ``end_id`` alone. Sequences hold at most ``window`` ids, pieces lie in
     them without gaps from offset 0, and every id lies in exactly one piece. ``ids`` are
-    little-endian 32-bit numbers. Rows that repeat an id are packed one by one. ``docs``
+    little-endian 32-bit numbers. Rows that repeat an id are packed one by one, in different
+    sequences while other documents are left. ``docs``
     needs doc_id and text; other columns are ignored.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -116,7 +119,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
 
     def packed(key: tuple, rows: pa.Table) -> pa.Table:
         texts = [np.frombuffer(i, "<u2") for i in rows["ids"].to_pylist()]
-        which, start, length, sequence, offset = (np.array(c) for c in zip(*pack_shard(texts, window)))
+        same = rows["doc_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        which, start, length, sequence, offset = (np.array(c) for c in zip(*pack_shard(texts, window, same)))
         ids = [texts[k][s:s + n].astype("<u4").tobytes() for k, s, n in zip(which, start, length)]
         return pa.table({"doc_id": rows["doc_id"].take(pa.array(which)), "start": pa.array(start, pa.int64()),
                          "length": pa.array(length, pa.int64()), "ids": pa.array(ids, pa.binary()),

@@ -5,7 +5,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from lakelab.llm.packing import default_tokenizer, pack_documents
+from lakelab.llm.packing import default_tokenizer, pack_documents, pack_shard
 from lakelab.llm.tokens import word_tokenizer
 
 ODD = [None, "", " ", "It's we've 'SAM' ..'s 12,5% été ΑΣ İx a b c <|endoftext|>x <|startoftext|>",
@@ -54,3 +54,32 @@ def test_neighbours_share_the_subject(spark):
 
 def test_no_rows(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), default_tokenizer()).count() == 0
+
+
+def test_copies_lie_in_different_sequences(spark):
+    rows = [(i % 60, " ".join(f"{chr(97 + i % 60 % 26)}{c}" for c in "abcdefgh" * 40)) for i in range(120)]
+    pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), default_tokenizer()).collect()
+    ids = {}
+    for p in pieces:
+        ids.setdefault(p.sequence_id, []).append((p.doc_id, p.start))
+    twice = [s for s, own in ids.items() if len({d for d, _ in own}) < len(own)]
+    assert len(twice) <= 2 < len(ids)
+
+
+def test_neighbours_are_the_closest_by_bm25():
+    """The first sequence holds the seed and then the documents with the highest scores, computed one by one."""
+    rng = np.random.default_rng(1)
+    texts = [rng.choice(300, rng.integers(200, 260), p=np.r_[np.full(100, 0.002), np.full(200, 0.004)]) for _ in range(50)]
+    size = np.mean([len(t) for t in texts])
+    held = {w: sum(w in t for t in texts) for w in range(300)}
+
+    def score(a, b):
+        total = 0
+        for w in set(a.tolist()) & set(b.tolist()):
+            n = (b == w).sum()
+            total += np.log1p((50 - held[w] + 0.5) / (held[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(b) / size))
+        return total
+
+    first = [k for k, _, _, sequence, _ in pack_shard(texts, 1500) if sequence == 0]
+    best = sorted((k for k in range(50) if k != first[0]), key=lambda k: -score(texts[first[0]], texts[k]))
+    assert first[1:] == best[:len(first) - 1] and len(first) > 5
