@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakelab.functions.colour import PALETTE_RGB, lab_to_rgb, rgb_to_lab
 from lakelab.operators import ml
+from lakelab.session import checkpoint_root
 from lakelab.sources.tables import read_table
 
 GRID_SIZE = 300
@@ -104,6 +105,8 @@ def colour_model_comparison(samples: DataFrame) -> DataFrame:
     data = _prepared(samples)
     train = data.where(F.col("split") == "train")
     valid = data.where(F.col("split") == "valid")
+    checkpoint_root(samples.sparkSession)
+    train, valid = train.checkpoint(), valid.checkpoint()  # six models read them
     results = []
     for fname, cols in (("rgb", RGB), ("lab", LAB)):
         for mname, model in (("bayes", "bayes"), ("forest", "forest3")):

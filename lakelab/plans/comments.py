@@ -16,6 +16,7 @@ from lakelab.functions.time import (epoch_seconds_from_text, is_weekend, iso_wee
 from lakelab.operators import hypothesis as H
 from lakelab.operators.regression import linear_trend
 from lakelab.operators.relational import equal_width_histogram, join_on_keys, shared_histogram, top_rows_per_group
+from lakelab.session import checkpoint_root
 from lakelab.sources import schemas
 from lakelab.sources.files import read_json_lines, read_text_lines, write_csv, write_json, write_sorted
 from lakelab.sources.tables import read_table
@@ -320,7 +321,9 @@ def weekend_effect(comments: DataFrame, forum: str = "canada") -> DataFrame:
     three variants as a grouped aggregate.
     """
     d = study_daily_counts(comments.where(F.col("subreddit") == F.lit(forum)))
-    d = d.withColumn("part", F.when(F.col("is_weekend"), F.lit("weekend")).otherwise(F.lit("weekday")))
+    checkpoint_root(comments.sparkSession)
+    # Twelve tests read the daily counts, so they are stored once.
+    d = d.withColumn("part", F.when(F.col("is_weekend"), F.lit("weekend")).otherwise(F.lit("weekday"))).checkpoint()
     raw = d.select(F.lit("raw").alias("variant"), "part", F.col("comment_count").cast("double").alias("v"))
     sq = d.select(F.lit("sqrt").alias("variant"), "part", F.sqrt(F.col("comment_count")).alias("v"))
     weekly = d.groupBy(iso_year("date").alias("y"), iso_week("date").alias("w"), "part").agg(
