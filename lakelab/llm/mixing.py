@@ -8,6 +8,7 @@ words match the targets; only a few sums for each domain ever leave the tasks.
 
 from __future__ import annotations
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -18,7 +19,7 @@ from lakelab.llm.blocks import slices
 from lakelab.llm.components import stored
 from lakelab.llm.hashing import hash_spans, mix, string_buffers, word_spans
 from lakelab.llm.labelled import labelled_sample
-from lakelab.llm.toxicity import automaton, evidence, learn_lexicon
+from lakelab.llm.toxicity import fold, learn_lexicon
 from lakelab.session import prepare
 from lakelab.sources.tables import read_table
 
@@ -58,14 +59,30 @@ class DomainModel:
         for f in found:
             columns.append(np.zeros(len(sizes)))
             np.maximum.at(columns[-1], owner, f)
-        for lexicon in self.lexicons:
-            matcher = automaton(lexicon)
-            columns += np.array([evidence(t, matcher) for t in texts.to_pylist()], float).reshape(-1, 2).T.tolist()
+        columns += self.telling_words(texts)
         held = np.maximum(sizes, 1)
         length = np.diff(string_buffers(texts)[1])
         columns += [np.log1p(sizes), np.bincount(owner, minlength=len(sizes)) / held, np.log1p(length / held)]
         return np.stack(columns, axis=1), sizes
 
+    def telling_words(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each lexicon, the summed weights of its words in every text, and their density."""
+        matcher, entries = ahocorasick.Automaton(), {}
+        for k, lexicon in enumerate(self.lexicons):
+            for entry, weight in lexicon.items():
+                entries.setdefault(" " + entry, []).append((k, weight))
+        for entry, owners in entries.items():
+            matcher.add_word(entry, owners)
+        matcher.make_automaton()
+        total, length = np.zeros((len(self.lexicons), len(texts))), np.zeros(len(texts))
+        for i, text in enumerate(texts.to_pylist() if entries else []):
+            folded = fold(text)
+            length[i] = len(folded)
+            for _, owners in matcher.iter(folded):
+                for k, weight in owners:
+                    total[k, i] += weight
+        return [*np.log1p(total), *np.log1p(1000 * total / np.maximum(200, length))]
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         z = features @ self.slopes.T + self.offsets
         p = np.exp(z - z.max(axis=1, keepdims=True))
