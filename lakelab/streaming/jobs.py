@@ -24,20 +24,23 @@ from lakelab.plans.pagecounts import EXCLUDED_PREFIX, ENGLISH, MAIN_PAGE
 from lakelab.plans.weather import observation_etl
 from lakelab.session import prepare, scratch_path
 from lakelab.sources import schemas
+from lakelab.sources.files import with_source_file
 from lakelab.sources.tables import stream_glob
 from lakelab.streaming.publish import latest, merge_by_keys, run_until_idle
 
 WINDOW_SECONDS = 600
 
 
-def _read(spark: SparkSession, source: str, schema, fmt: str, files_per_batch: int | None) -> DataFrame:
+def _read(spark: SparkSession, source: str, schema, fmt: str, files_per_batch: int | None, **options: str) -> DataFrame:
     prepare(spark)
     r = spark.readStream.schema(schema).format(fmt)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
         r = r.option("header", False)
-    return r.load(source)
+    if fmt == "text":
+        r = r.option("lineSep", "\n")  # a carriage return belongs to its line
+    return r.options(**options).load(source)
 
 
 def _merge_sink(keys, finalize=None):
@@ -138,9 +141,14 @@ def hourly_top_pages_stream(spark, source, checkpoint, target, schema=None, fmt=
 
     The state per hour is the maximum view count and the titles at it, so it
     stays as small as the ties; an hour updated by a batch replaces its rows
-    in the published table.
+    in the published table. With ``fmt`` csv, ``source`` holds dump files as the batch job
+    reads them: separated by spaces, without quoting, their hour in their path.
     """
-    s = _read(spark, source, schema, fmt, files_per_batch)
+    if fmt == "csv":
+        s = with_source_file(_read(spark, source, schema or schemas.PAGECOUNTS, fmt, files_per_batch, sep=" ", quote="",
+                                   escape="\u0000"))
+    else:
+        s = _read(spark, source, schema, fmt, files_per_batch)
     kept = s.select(hour_stamp(F.col("file_name")).alias("hour"), "language", "title", "times_requested").where(
         (F.col("language") == F.lit(ENGLISH)) & (F.col("title") != F.lit(MAIN_PAGE))
         & ~F.col("title").startswith(EXCLUDED_PREFIX) & F.col("times_requested").isNotNull())

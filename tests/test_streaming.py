@@ -121,3 +121,26 @@ def test_late_batches_survive_compaction(spark, odd, order):
         else:
             U.merge_batch(spark, target, parts[step], step)
     _same(U.current_table(spark, target), U.comments_latest_upsert(comments))
+
+
+def test_top_pages_from_dump_files(spark, tmp_out):
+    """Dump files hold quotes and commas as ordinary characters; the batch job reads the same files."""
+    hours = {"00": ['en "Quoted 5 1', "en A,B 5 1", "de X 99 1", "en Main_Page 50 1"], "01": ["en Special:Y 9 1", "en a\\b 3 1", "en C 2 1"]}
+    for hour, lines in hours.items():
+        with open(f"{tmp_out}/pagecounts-20160801-{hour}0000", "w", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    root = tempfile.mkdtemp(prefix="lakelab-stream-")
+    run_until_idle(J.hourly_top_pages_stream(spark, tmp_out, f"{root}/ck", f"{root}/out", fmt="csv", files_per_batch=1))
+    got = latest(spark, f"{root}/out").select("hour", "title", "times_requested")
+    assert sorted(map(tuple, got.collect())) == [("20160801-00", '"Quoted', 5), ("20160801-00", "A,B", 5), ("20160801-01", "a\\b", 3)]
+    _same(got, P.hourly_top_pages(P.read_dump_files(spark, tmp_out)))
+
+
+def test_carriage_returns_in_log_files(spark, tmp_out):
+    # made-up log lines; the one with a trailing carriage return does not match the format
+    line = 'h{} - - [01/Jan/2024:00:00:07 +0000] "GET /a HTTP/1.0" 200 5'
+    with open(f"{tmp_out}/log.txt", "w", newline="") as file:
+        file.write(line.format(1) + "\n" + line.format(2) + "\r\n" + line.format(1) + "\n")
+    root = tempfile.mkdtemp(prefix="lakelab-stream-")
+    run_until_idle(J.host_totals_stream(spark, tmp_out, f"{root}/ck", f"{root}/out"))
+    assert [tuple(r) for r in latest(spark, f"{root}/out").select("hostname", "requests", "total_bytes").collect()] == [("h1", 2, 10)]
