@@ -15,6 +15,7 @@ from lakelab.functions.geo import haversine_m
 from lakelab.functions.time import round_micros
 from lakelab.operators.kalman_scan import kalman_smooth_chunked
 from lakelab.sources.gpx import gpx_documents, gpx_points, read_gpx_files, write_gpx_documents
+from lakelab.session import scratch_path
 from lakelab.sources.tables import read_table
 
 BUCKET_SECONDS = 4
@@ -94,6 +95,38 @@ def bucket_of_micros(micros) -> "F.Column":
     return F.timestamp_micros(round_micros(micros, BUCKET_MICROS))
 
 
+def walk_speeds(points: DataFrame) -> DataFrame:
+    """Speed in metres a second between each track point and the next one of its walk.
+
+    Points without a time or position are passed over, and so are pairs whose time does not
+    move forward. ``point_time`` is that of the later point.
+    """
+    w = Window.partitionBy("walk_id").orderBy("seq")
+    placed = points.where("point_time IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL")
+    pairs = placed.select("walk_id", "seq", "point_time",
+                          haversine_m(F.lag("lat").over(w), F.lag("lon").over(w), "lat", "lon").alias("metres"),
+                          ((F.unix_micros("point_time") - F.unix_micros(F.lag("point_time").over(w))) / 1e6).alias("seconds"))
+    return pairs.where("seconds > 0").select("walk_id", "seq", "point_time", (F.col("metres") / F.col("seconds")).alias("speed"))
+
+
+def walk_speed_profile(speeds: DataFrame) -> DataFrame:
+    """Number, minimum, mean and maximum of the speeds in every 4-second bucket of a walk."""
+    bucket = bucket_of_micros(F.unix_micros("point_time")).alias("bucket")
+    return speeds.groupBy("walk_id", bucket).agg(
+        F.count("speed").alias("n"), F.min("speed").alias("min_speed"), F.mean("speed").alias("mean_speed"),
+        F.max("speed").alias("max_speed"))
+
+
+def walk_speed_job(spark: SparkSession, gpx_files: DataFrame, output_dir: str) -> DataFrame:
+    """Write the speed of every pair of points to ``output_dir`` and return the profile of that table."""
+    walk_speeds(gpx_ingest(gpx_files)).write.parquet(output_dir)
+    return walk_speed_profile(spark.read.parquet(output_dir))
+
+
+def walk_speed_profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return walk_speed_job(spark, _gpx(spark, base_dir), scratch_path(spark, "walk-speeds"))
+
+
 def accel_bucket_means(sensors: DataFrame) -> DataFrame:
     """Accelerometer readings averaged per walk and nearest 4-second bucket."""
     acc = sensors.where((F.col("source") == "accl") & F.col("timestamp").isNotNull() & F.col("x").isNotNull())

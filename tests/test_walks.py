@@ -70,6 +70,39 @@ def test_track_length_matches_python(spark, request, scale):
         assert got[walk_id].length_m == pytest.approx(total, rel=1e-9)
 
 
+@pytest.mark.parametrize("scale", ["medium", "odd"])
+def test_speed_profile_matches_python(spark, request, scale):
+    base = request.getfixturevalue(scale)
+    docs = read_table(spark, base, "gpx_files").toPandas()
+    want = {}
+    for walk_id, doc in zip(docs.walk_id, docs.gpx):
+        pts = [p for p in _brute_points(doc) if p[4] is not None]
+        for (_, a1, o1, _, t1), (_, a2, o2, _, t2) in zip(pts, pts[1:]):
+            seconds = (t2 - t1).total_seconds()
+            if seconds > 0:
+                p1, p2 = math.radians(a1), math.radians(a2)
+                h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(o2 - o1) / 2) ** 2
+                bucket = round((t2 - datetime(1970, 1, 1)).total_seconds() / 4) * 4  # round() takes halves to even
+                want.setdefault((walk_id, bucket), []).append(2 * 6371000.0 * math.asin(math.sqrt(h)) / seconds)
+    got = W.walk_speed_profile_tables(spark, base).selectExpr("*", "unix_seconds(bucket) AS at").collect()
+    assert len(got) == len(want) > 0
+    for r in got:
+        speeds = want[r.walk_id, r["at"]]
+        assert r.n == len(speeds)
+        assert (r.min_speed, r.mean_speed, r.max_speed) == pytest.approx(
+            (min(speeds), sum(speeds) / len(speeds), max(speeds)), rel=1e-6, abs=1e-9)
+
+
+def test_speeds_pass_over_unusable_points(spark):
+    # made-up track: no time, no position, a repeated time, and a clock that goes back
+    times = ["2020-01-01 00:00:00", None, "2020-01-01 00:00:01", "2020-01-01 00:00:02", "2020-01-01 00:00:02", "2020-01-01 00:00:00"]
+    rows = [(1, k, t, 0.0, None if k == 2 else 0.001 * k) for k, t in enumerate(times)] + [(2, 0, times[0], 1.0, 1.0)]
+    points = spark.createDataFrame(rows, "walk_id long, seq long, t string, lat double, lon double").selectExpr(
+        "walk_id", "seq", "timestamp(t) AS point_time", "lat", "lon")
+    (only,) = W.walk_speeds(points).collect()
+    assert (only.walk_id, only.seq) == (1, 3) and only.speed == pytest.approx(math.radians(0.003) * 6371000 / 2)
+
+
 @pytest.mark.parametrize("scale", ["medium", "odd"])
 @pytest.mark.parametrize("query,sql", [(W.accel_bucket_means_tables, W.ACCEL_BUCKET_MEANS_SQL),
                                        (W.best_clock_offset_tables, W.BEST_CLOCK_OFFSET_SQL)],
