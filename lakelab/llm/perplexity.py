@@ -1,8 +1,8 @@
 """A character n-gram language model per language, counted in Spark.
 
-Texts become strings over 128 symbols: boundary, a-z, A-Z, digit, space, line feed, each
-ASCII mark, and 32 classes of other characters. Case and marks stay apart because shouting,
-menus and symbol spam differ from prose by little else.
+The symbols are the bytes of the UTF-8 text, all of them, so that every alphabet is told apart;
+only digits count as one symbol. Case and marks stay apart because shouting, menus and symbol
+spam differ from prose by little else.
 
 Bad texts would teach a model that they are normal. So a first model of short n-grams is
 counted over all texts, and the model proper over those that the first finds typical.
@@ -27,32 +27,25 @@ ORDER = 4
 FIRST_ORDER = 3
 TYPICAL = 3.0
 STRETCH = 128
-PIECE = 1 << 19
-BITS = 7
+PIECE = 1 << 18
+BITS = 8
 _PARTS = 64
-_MARKS = [c for c in range(33, 127) if not chr(c).isalnum()]
-_SYMBOL = np.full(256, 127, np.uint8)
-_SYMBOL[97:123], _SYMBOL[65:91] = np.arange(1, 27), np.arange(27, 53)
-_SYMBOL[48:58], _SYMBOL[32], _SYMBOL[10] = 53, 54, 55
-_SYMBOL[_MARKS] = 56 + np.arange(len(_MARKS))
-_SYMBOL[128:192] = 88 + np.arange(64) % 32
-_LEAD = np.arange(256) >= 192  # the first byte of a longer character says little; its last bytes name it
+_SYMBOL = np.arange(256, dtype=np.uint8)
+_SYMBOL[48:58] = 48
 
 
 def gram_codes(data: np.ndarray, offsets: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     """(code of every run of ``order`` symbols, first run of each text plus the end)."""
-    kept = ~_LEAD[data]
-    ends = np.append(0, np.cumsum(kept))[offsets]
-    symbols = _SYMBOL[data[kept]].astype(np.uint32)
+    symbols = _SYMBOL[data].astype(np.uint32)
     n = max(0, len(symbols) - order + 1)
     codes = np.zeros(n, np.uint32)
     for k in range(order):
         codes = (codes << np.uint32(BITS)) | symbols[k:k + n]
     inside = np.ones(n, bool)
     for k in range(1, order):
-        at = ends[1:-1] - k
+        at = offsets[1:-1] - k
         inside[at[(at >= 0) & (at < n)]] = False
-    return codes[inside], np.append(0, np.cumsum(inside))[np.minimum(ends, n)]
+    return codes[inside], np.append(0, np.cumsum(inside))[np.minimum(offsets, n)]
 
 
 def _counted(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -72,7 +72,7 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     rejected too.
 
     Null texts count as empty and fail. A null language is a language of its own. Texts
-    of fewer than four characters have no perplexity. Rows that repeat an id are judged
+    of fewer than four bytes have no perplexity. Rows that repeat an id are judged
     one by one. Returns doc_id, the counts, lang, log_perplexity, base_failed, kept.
     """
     docs = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))

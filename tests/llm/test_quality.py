@@ -50,6 +50,14 @@ def test_languages_without_any_n_gram_have_no_perplexity(spark):
     assert all(got[i].log_perplexity is None and got[i].base_failed and not got[i].kept for i in (2, 3, 4))
 
 
+def test_runs_cover_every_byte_of_every_alphabet():
+    """The two non-Latin texts differ only in the first bytes of their characters."""
+    texts = ["\u0430\u0431\u0432", "\u03f0\u03f1\u03f2", "abc", "", "a 12 b"]
+    codes, bounds = perplexity.gram_codes(*string_buffers(pa.array(texts)))
+    assert np.diff(bounds).tolist() == [max(0, len(t.encode()) - 3) for t in texts]
+    assert not set(codes[bounds[0]:bounds[1]]) & set(codes[bounds[1]:bounds[2]])
+
+
 def test_probabilities_of_a_context_sum_to_one():
     """Over seen continuations plus the share that smoothing leaves for unseen ones."""
     text = "the cat sat on the mat and the rat sat on the hat. " * 5 + "a dog ran to the bog"
