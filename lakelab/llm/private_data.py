@@ -6,7 +6,8 @@ format (number ranges, check digits, lengths) settle the first four kinds. Token
 judged by gradient-boosted trees over their format and the characters before them. The
 trees learn from the corpus itself: settled spans and tokens named by a word such as
 "password" are examples of private data, spans that fail their check and other long tokens
-are counterexamples. Half of the examples set the threshold.
+are counterexamples. All spans of the corpus serve as examples; half of them grow the trees,
+the others set the threshold.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ PATTERNS = {
     "secret": r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{12,}+",
 }
 BASE = ("email", "ip", "card", "phone")
-EXAMPLES = 20_000
 _NAMED = r"(?i)(?:password|passwd|pwd|secret|token|api.?key|access.?key|auth)[\"' ]*[=:][\"' ]*$"
 _KEY_PREFIX = r"^(?:AKIA|ASIA|ghp_|xox[a-z]|sk_live_)"  # well-known beginnings of access keys
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -115,19 +115,18 @@ def _secrets(found: DataFrame) -> DataFrame:
     named = F.regexp_like("before", F.lit(_NAMED)) | F.regexp_like("value", F.lit(_KEY_PREFIX))
     label = F.when(F.col("kind") == "secret", named).otherwise(F.col("sound")).cast("double")
     spans = _exploded(found, *PATTERNS)
-    part = F.least(F.lit(1.0), F.lit(EXAMPLES) / F.lit(max(1, spans.count())))
-    shown = _featured(spans.withColumn("h", F.pmod(F.xxhash64("value", "before"), F.lit(1_000_000))).where(
-        F.col("h") < part * 1_000_000)).withColumn("label", label)
+    shown = _featured(spans.withColumn("half", F.pmod(F.xxhash64("value", "before"), F.lit(2)))).withColumn("label", label)
     vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    shown = stored(shown.select("h", "kind", "label", *FEATURES), "examples")
+    # Spans that look alike are one example with their number as its weight
+    shown = stored(shown.groupBy("half", "kind", "label", *FEATURES).agg(F.count("*").alias("weight")), "examples")
     tokens = _featured(_exploded(found, "secret").select("row", "start", "end", "value", "before")).withColumn("named_now", named)
-    fit, test = shown.where("h % 2 = 0"), shown.where("h % 2 = 1")
+    fit, test = shown.where("half = 0"), shown.where("half = 1")
     if fit.select("label").distinct().count() == 2:
-        trees = GBTClassifier(maxIter=8, maxDepth=4, seed=3).fit(vector.transform(fit))
+        trees = GBTClassifier(maxIter=8, maxDepth=4, seed=3, weightCol="weight").fit(vector.transform(fit))
 
         def judged(rows: DataFrame) -> DataFrame:
             return trees.transform(vector.transform(rows)).withColumn("p", vector_to_array("probability")[1])
-        worst = judged(test).where("label = 0 AND kind = 'secret'").agg(F.percentile_approx("p", 0.995, 10000)).first()[0]
+        worst = judged(test).where("label = 0 AND kind = 'secret'").agg(F.percentile("p", 0.995, F.col("weight"))).first()[0]
         tokens = judged(tokens).where((F.col("p") > max(0.5, worst or 0.0)) | F.col("named_now"))
     else:
         tokens = tokens.where("named_now")

@@ -3,6 +3,7 @@
 import random
 import re
 
+from lakelab.llm import components, private_data
 from lakelab.llm.private_data import BASE, find_private_data, redact_private_data
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -52,3 +53,16 @@ def test_credentials_are_redacted_and_prose_is_kept(spark):
         want = want.replace("me.1@mail.example.com", "<email>") if want else want
         assert (out[i].text, out[i].spans_) == (want, other)
     assert find_private_data(docs.where("doc_id < 0")).count() == 0
+
+
+def test_every_span_is_an_example(spark, monkeypatch):
+    written = {}
+
+    def stored(df, name):
+        written[name] = components.stored(df, name)
+        return written[name]
+    monkeypatch.setattr(private_data, "stored", stored)
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat(concat('password=abc', id, 'defghijk 10.0.', id, '.1 '), 40) AS text")
+    assert find_private_data(docs).selectExpr("sum(size(secret))").first()[0] == 400 * 40
+    proposed = written["candidates"].selectExpr("sum(size(email) + size(ip) + size(card) + size(phone) + size(secret))").first()[0]
+    assert written["examples"].selectExpr("sum(weight)").first()[0] == proposed > 30_000
