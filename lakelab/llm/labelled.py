@@ -9,6 +9,12 @@ from lakelab.llm.components import stored
 HASHES = 1 << 40
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """(text, ``label``) of every document that ``labels`` (doc_id, ``label``) marks; null ids and labels are left out."""
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", label)
+    return stored(docs.select("doc_id", "text").join(known, "doc_id").select("text", label), "labelled")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sample: int) -> DataFrame:
     """(text, ``label``) of about ``sample`` documents that ``labels`` (doc_id, ``label``) marks, or of all if fewer.
 

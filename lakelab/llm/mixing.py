@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lakelab.llm.blocks import slices
 from lakelab.llm.components import stored
 from lakelab.llm.hashing import hash_spans, mix, string_buffers, word_spans
-from lakelab.llm.labelled import labelled_sample
+from lakelab.llm.labelled import labelled_texts
 from lakelab.llm.toxicity import fold, learn_lexicon
 from lakelab.session import prepare
 from lakelab.sources.tables import read_table
 
-SAMPLE_TEXTS = 20_000
 BINS = 1 << 16
 SURPRISE = 6.0
 STEPS = 80
@@ -89,16 +88,15 @@ class DomainModel:
         return p / p.sum(axis=1, keepdims=True)
 
 
-def learn_domains(labelled: DataFrame, domains: list[str], sample: int = SAMPLE_TEXTS) -> DomainModel:
-    """A model from ``labelled`` (text, domain), of which at most about ``sample`` rows are read, chosen by hash.
+def learn_domains(labelled: DataFrame, domains: list[str]) -> DomainModel:
+    """A model from all rows of ``labelled`` (text, domain).
 
     Half of the rows give each word its evidence, and every domain but the largest a lexicon of
     telling words; on the other half, a logistic regression learns what the evidence is worth. Domains without labelled texts get no share of any text.
     """
     labelled = labelled.where(F.col("domain").isin(domains) & F.col("text").isNotNull())
-    part = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.select("text", "domain", F.pmod(F.xxhash64("text"), F.lit(1_000_000)).alias("h")).where(
-        F.col("h") < int(part * 1_000_000))
+    halves = labelled.select("text", "domain", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"))
+    even, odd = halves.where("half = 0"), halves.where("half = 1")
 
     def counted(batches):
         total = np.zeros((len(domains), BINS + 1), np.int64)
@@ -110,7 +108,7 @@ def learn_domains(labelled: DataFrame, domains: list[str], sample: int = SAMPLE_
         d, b = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(d), pa.array(b), pa.array(total[d, b])], ["d", "bin", "n"])
 
-    found = chosen.where("h % 2 = 0").mapInArrow(counted, "d long, bin long, n long").groupBy("d", "bin").agg(
+    found = even.mapInArrow(counted, "d long, bin long, n long").groupBy("d", "bin").agg(
         F.sum("n").alias("n")).toPandas()
     total = np.zeros((len(domains), BINS + 1))
     total[found["d"].to_numpy(int), found["bin"].to_numpy(int)] = found["n"]
@@ -121,17 +119,16 @@ def learn_domains(labelled: DataFrame, domains: list[str], sample: int = SAMPLE_
     usual = total[:, :BINS].sum(axis=0) / number.sum()
     surprise = np.abs(total[:, :BINS] - number * usual) / np.sqrt(number * usual * (1 - np.minimum(usual, 0.999)) + 1)
     weights[:, surprise.max(axis=0) < SURPRISE] = 0
-    even = chosen.where("h % 2 = 0")
     rarer = np.argsort(-number[:, 0], kind="stable")[1:]
     model = DomainModel(weights.astype(np.float32), [
-        learn_lexicon(even.select("text", (F.col("domain") == domains[k]).cast("int").alias("toxic")), sample) for k in rarer])
+        learn_lexicon(even.select("text", (F.col("domain") == domains[k]).cast("int").alias("toxic")), None) for k in rarer])
 
     def described(batches):
         for batch in slices(batches):
             features, _ = model.features(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("domain"), pa.array(list(features), pa.list_(pa.float64()))], ["domain", "x"])
 
-    rows = stored(chosen.where("h % 2 = 1").mapInArrow(described, "domain string, x array<double>"), "features")
+    rows = stored(odd.mapInArrow(described, "domain string, x array<double>"), "features")
     seen = sorted(domains.index(r.domain) for r in rows.select("domain").distinct().collect())
     if seen:
         model.offsets = np.full(len(domains), -np.inf)
@@ -241,9 +238,9 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, domain) of a sample of the labelled documents: toxic, else poor or clean by quality."""
+    """(text, domain) of all labelled documents: toxic, else poor or clean by quality."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "clean")
-    return labelled_sample(docs, labels.select("doc_id", domain.alias("domain")), "domain", SAMPLE_TEXTS)
+    return labelled_texts(docs, labels.select("doc_id", domain.alias("domain")), "domain")
 
 
 def mix_to_targets_tables(spark: SparkSession, folder: str) -> DataFrame:

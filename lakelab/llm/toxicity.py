@@ -75,23 +75,22 @@ def _association(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -
                    F.lit(0.0))
 
 
-def learn_lexicon(labelled: DataFrame, sample: int = SAMPLE_TEXTS, purity: float = 20.0, share: float = 0.03
+def learn_lexicon(labelled: DataFrame, sample: int | None = SAMPLE_TEXTS, purity: float = 20.0, share: float = 0.03
                   ) -> dict[str, float]:
     """Word beginnings that mark toxic texts, with their log odds.
 
     ``labelled`` (text, toxic) is reduced to distinct texts, of which at most about ``sample``
-    are read, chosen by hash. A beginning enters the lexicon if it is ``purity`` times as
+    are read, chosen by hash, or all if it is None. A beginning enters the lexicon if it is ``purity`` times as
     frequent in toxic texts as in the others, and either stands in ``share`` of the toxic texts
     or is too often in them for chance, given how many beginnings are tried. So insults of
     rare languages enter too. Of beginnings that mark the same texts the longest is kept.
     """
-    texts = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").groupBy(F.xxhash64("text").alias("h")).agg(
-        F.max("toxic").alias("toxic"), F.count("*").alias("n"))
-    total = texts.count()
-    part = min(1.0, sample / max(total, 1))
-    chosen = labelled.where(F.col("toxic").isNotNull()).withColumn("h", F.xxhash64("text")).where(
-        F.pmod(F.xxhash64("h"), F.lit(1_000_000)) < int(part * 1_000_000)).groupBy("h").agg(
-        F.max("toxic").alias("toxic"), F.first("text").alias("text"))
+    chosen = labelled.where(F.col("toxic").isNotNull()).withColumn("h", F.xxhash64("text"))
+    if sample is not None:
+        total = chosen.where("text IS NOT NULL").select("h").distinct().count()
+        part = min(1.0, sample / max(total, 1))
+        chosen = chosen.where(F.pmod(F.xxhash64("h"), F.lit(1_000_000)) < int(part * 1_000_000))
+    chosen = chosen.groupBy("h").agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from lakelab.llm.mixing import mix_to_targets
+from lakelab.llm.mixing import labelled_domains, learn_domains, mix_to_targets
+from lakelab.llm.toxicity import fold
 
 
 def corpus(spark):
@@ -38,3 +39,12 @@ def test_no_rows_and_no_labels(spark):
     assert mix_to_targets(docs.where("doc_id < 0"), docs, {"a": 1.0, "b": 0.0}).count() == 0
     rows = mix_to_targets(docs, docs.where("doc_id < 0"), {"a": 0.5, "b": 0.5}).collect()
     assert {r.copies for r in rows} == {1}
+
+
+def test_every_labelled_text_teaches(spark):
+    """Only 30 of 30,000 texts hold the made-up word of the rarer domain."""
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat(IF(id % 1000 = 0, 'blorfnik ', 'river '), id) AS text")
+    labels = docs.selectExpr("doc_id", "IF(doc_id % 1000 = 0, 1, 0) AS toxic", "1 AS quality")
+    labelled = labelled_domains(docs, labels)
+    assert labelled.groupBy("domain").count().orderBy("domain").collect() == [("clean", 29_970), ("toxic", 30)]
+    assert fold("blorfnik").strip() in learn_domains(labelled, ["clean", "toxic"]).lexicons[0]
