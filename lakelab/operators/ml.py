@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, NaiveBayes,
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, NaiveBayes,
                                        OneVsRest, RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, PCA, StringIndexer, VectorAssembler
@@ -77,7 +78,7 @@ def assemble(cols: Sequence[str], out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol=out)
 
 
-def _classifier(name: str, n_train: int, seed: int):
+def _classifier(name: str, seed: int):
     if name == "bayes":
         return NaiveBayes(modelType="gaussian")
     if name.startswith("forest"):
@@ -88,27 +89,22 @@ def _classifier(name: str, n_train: int, seed: int):
     if name == "boosted":
         return OneVsRest(classifier=GBTClassifier(maxIter=10, maxDepth=2, minWeightFractionPerNode=0.1, seed=seed),
                          parallelism=OVR_PARALLELISM)
-    if name == "svm":
-        return OneVsRest(classifier=LinearSVC(regParam=1.0 / max(1, n_train), maxIter=100),
-                         parallelism=OVR_PARALLELISM)
     raise ValueError(name)
 
 
-def fit_classifier(train: DataFrame, features: Sequence[str], label: str, model: str, seed: int = SPLIT_SEED,
-                   n_train: int | None = None):
+def fit_classifier(train: DataFrame, features: Sequence[str], label: str, model: str, seed: int = SPLIT_SEED):
     """A pipeline that indexes the string label, assembles features, fits ``model`` and maps the
     prediction back to the label text (column ``predicted``).
 
     Models: 'bayes' (Gaussian naive Bayes), 'forest3' (100 trees, depth 3,
     leaves of 10+), 'forest5' (100 trees, depth 5, leaves of 20+), 'tree'
     (depth 15), 'boosted' (one-vs-rest boosted trees, 10 rounds of depth 2,
-    leaves of at least 10% of rows) and 'svm' (one-vs-rest linear SVM with
-    C = 1, i.e. regParam = 1 / (C n)).
+    leaves of at least 10% of rows) and 'svm' (one-vs-rest linear SVM with C = 1).
     """
+    if model == "svm":
+        return fit_linear_svm(train, features, label)
     indexer = StringIndexer(inputCol=label, outputCol="__label_idx", stringOrderType="alphabetAsc")
-    if n_train is None and model == "svm":
-        n_train = train.count()
-    clf = _classifier(model, n_train or 0, seed)
+    clf = _classifier(model, seed)
     clf.setFeaturesCol("__features").setLabelCol("__label_idx").setPredictionCol("__prediction")
     if not isinstance(clf, OneVsRest):
         if hasattr(clf, "setRawPredictionCol"):
@@ -132,6 +128,82 @@ class _Predictor:
         return out.drop("__features", "__label_idx", "__prediction", "__raw", "__prob", "rawPrediction")
 
 
+class _LinearMachines:
+    """One hyperplane for each label; a row gets the label whose hyperplane it lies farthest above."""
+
+    def __init__(self, labels: list[str], features: Sequence[str], weights: np.ndarray):
+        self.labels, self.features, self.weights = labels, list(features), weights
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        names, weights = np.array(self.labels, object), self.weights
+
+        @F.pandas_udf("string")
+        def label_of(x: pd.Series) -> pd.Series:
+            rows = np.stack(x.to_numpy()) if len(x) else np.zeros((0, weights.shape[1] - 1))
+            return pd.Series(names[(rows @ weights[:, :-1].T + weights[:, -1]).argmax(axis=1)], dtype=object)
+
+        return df.withColumn("predicted", label_of(F.array(*[F.col(c).cast("double") for c in self.features])))
+
+
+def fit_linear_svm(train: DataFrame, features: Sequence[str], label: str, c: float = 1.0) -> _LinearMachines:
+    """Linear support-vector machines of every label against all others, fitted together.
+
+    Each minimises half its squared weights plus ``c`` times its hinge losses (the intercept is
+    free). The hinge's corner is rounded, first widely and then ever less, so that a few Newton steps
+    suffice; one pass over the rows serves the machines of all labels. Only sums over
+    rows, of a size that features and labels fix, reach the driver.
+    """
+    ship_library(train.sparkSession)
+    train = train.where(F.col(label).isNotNull())
+    labels = sorted(r[0] for r in train.select(label).distinct().collect())
+    if not labels:
+        raise ValueError("there are no labelled rows to learn from")
+    width, classes = len(features) + 1, np.arange(len(labels))
+    code = F.array_position(F.array(*map(F.lit, labels)), F.col(label)) - 1
+
+    def matrices(batches):
+        for batch in batches:
+            y, *x = (column.to_numpy(zero_copy_only=False).astype(float) for column in batch.columns)
+            yield pa.RecordBatch.from_arrays([pa.array([np.column_stack([*x, np.ones(len(y)), y]).tobytes()])], ["rows"])
+
+    parts = train.sparkSession.sparkContext.defaultParallelism
+    blocks = train.select(code.alias("__y"), *[F.col(f).cast("double") for f in features]).repartition(parts).mapInArrow(
+        matrices, "rows binary").rdd.map(lambda r: np.frombuffer(r.rows).reshape(-1, width + 1)).cache()
+
+    def summed(work):
+        return blocks.map(lambda b: work(b[:, :-1], np.where(b[:, -1:] == classes, 1.0, -1.0))).reduce(
+            lambda one, other: tuple(a + b for a, b in zip(one, other)))
+
+    free = np.append(np.ones(width - 1), 0.0)  # the intercept costs nothing
+    weights = np.zeros((len(labels), width))
+    scales = np.append(0.0, 2.0 ** np.arange(1, -12, -1))
+    for corner in (2.0, 0.6, 0.2, 0.06, 0.02):
+        for _ in range(12):
+            def slopes(x, sign, weights=weights, corner=corner):
+                short = 1 - sign * (x @ weights.T)
+                push = np.clip((short + corner) / (2 * corner), 0, 1)
+                bent = np.abs(short) < corner
+                return -(push * sign).T @ x, np.stack([x[b].T @ x[b] for b in bent.T]) / (2 * corner)
+
+            gradient, curve = summed(slopes)
+            curve = c * curve + np.eye(width)
+            move = -np.linalg.solve(curve, (c * gradient + free * weights)[:, :, None])[:, :, 0]
+
+            def losses(x, sign, weights=weights, move=move, corner=corner):
+                short, gain = 1 - sign * (x @ weights.T), sign * (x @ move.T)
+                tried = (short - s * gain for s in scales)
+                return (np.stack([np.where(t >= corner, t, np.maximum(t + corner, 0) ** 2 / (4 * corner)).sum(axis=0)
+                                  for t in tried]),)
+
+            cost = c * summed(losses)[0] + [(free * (weights + s * move) ** 2).sum(axis=1) / 2 for s in scales]
+            best = cost.argmin(axis=0)
+            weights = weights + scales[best][:, None] * move
+            if (cost[0] - cost.min(axis=0) <= 1e-3 * cost[0]).all():
+                break
+    blocks.unpersist()
+    return _LinearMachines(labels, features, weights)
+
+
 def accuracy(pred: DataFrame, label: str, predicted: str = "predicted") -> DataFrame:
     """Rows and share of rows whose prediction equals the label."""
     return pred.agg(F.count(F.lit(1)).alias("n_valid"),

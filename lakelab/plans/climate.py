@@ -71,7 +71,6 @@ def city_model_accuracy(records: DataFrame) -> DataFrame:
     train, valid = train.checkpoint(), valid.checkpoint()
     strain = ml.standard_scale(train, train, FEATURES).checkpoint()
     svalid = ml.standard_scale(train, valid, FEATURES).checkpoint()
-    n_train = train.count()
     out = None
     for name, model, scaled in MODELS:
         tr, va = (strain, svalid) if scaled else (train, valid)
@@ -79,7 +78,7 @@ def city_model_accuracy(records: DataFrame) -> DataFrame:
             knn = ml.knn_predict(tr, va, FEATURES, "city", NEIGHBOURS, "record_id", "record_id")
             pred = va.select("record_id", "city").join(knn, "record_id", "left")
         else:
-            pred = ml.fit_classifier(tr, FEATURES, "city", model, n_train=n_train).predict(va)
+            pred = ml.fit_classifier(tr, FEATURES, "city", model).predict(va)
         acc = ml.accuracy(pred, "city").select(F.lit(name).alias("model"), "n_valid", "accuracy")
         out = acc if out is None else out.unionByName(acc)
     return out

@@ -87,6 +87,25 @@ def test_grid_knn_matches_brute_force(spark):
             assert got[i] == sorted(zip(-counts, vals))[0][1], (k, i)
 
 
+def test_linear_svm_reaches_the_least_hinge_loss_in_few_passes(spark):
+    rng = np.random.default_rng(6)
+    x = np.round(rng.normal(size=(240, 2)), 3)
+    names = np.array(["north", "south", "west"])[np.where(x[:, 0] + rng.normal(size=240) < -0.5, 2, x[:, 1] > 0)]
+    train = spark.createDataFrame([(*map(float, r), str(n)) for r, n in zip(x, names)], "x double, y double, name string")
+    before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
+    model = ml.fit_linear_svm(train, ["x", "y"], "name")
+    jobs = len(set(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - set(before))
+    assert jobs < 150
+    sign = np.where(names[:, None] == np.array(model.labels), 1, -1)
+
+    def cost(w):
+        return np.maximum(0, 1 - sign * (x @ w[:, :2].T + w[:, 2])).sum(axis=0) + (w[:, :2] ** 2).sum(axis=1) / 2
+
+    least = cost(model.weights)
+    for _ in range(2000):  # no nearby hyperplane is better
+        assert (cost(model.weights + rng.normal(size=(3, 3)) * rng.choice([0.3, 0.1, 0.03])) >= 0.995 * least).all()
+
+
 def test_colour_models_beat_chance(spark, large):
     rows = CO.colour_model_comparison_tables(spark, large).collect()
     assert {(r.model, r.features) for r in rows} == {(m, f) for m in ("bayes", "knn", "forest")
