@@ -210,58 +210,90 @@ def accuracy(pred: DataFrame, label: str, predicted: str = "predicted") -> DataF
                     F.avg((F.col(label) == F.col(predicted)).cast("double")).alias("accuracy"))
 
 
+def _nearest(q: np.ndarray, t: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row of ``q``, row of ``t``, distance) of the k nearest rows of ``t``; ties go to the earlier row of ``t``.
+
+    A matrix product gives all distances up to rounding; those that may be among the k least
+    are then computed from differences, so equal distances stay equal.
+    """
+    k = min(k, len(t))
+    squares = (t * t).sum(1)
+    groups = len(t) // max(1, len(t) // (16 * k))  # at least 16 k groups of rows, or one row in each
+    size = len(t) // groups
+    found = []
+    for at in range(0, len(q), 256):
+        part = q[at:at + 256]
+        own = (part * part).sum(1)
+        d2 = own[:, None] + squares - 2 * part @ t.T
+        # k groups hold a row at most this far away, so the k nearest rows are no farther
+        least = d2[:, :groups * size].reshape(len(part), size, groups).min(axis=1)
+        bound = np.partition(least, k - 1, axis=1)[:, k - 1] + 1e-12 * (own + squares.max())
+        rows, cols = np.nonzero(d2 <= bound[:, None])
+        d = np.sqrt(sum((part[rows, i] - t[cols, i]) ** 2 for i in range(t.shape[1])))
+        order = np.lexsort((cols, d, rows))
+        first = np.searchsorted(rows, np.arange(len(part)))
+        order = order[np.arange(len(rows)) - first[rows] < k]
+        found.append((rows[order] + at, cols[order], d[order]))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _few_copies(train: DataFrame, features: Sequence[str], label: str, k: int, key: str) -> DataFrame:
+    """(__tk, __label, __f) of training rows; of rows alike in features and label only the k smallest keys can matter."""
+    tr = train.select(F.col(key).alias("__tk"), F.col(label).alias("__label"),
+                      F.array(*[F.col(c).cast("double") for c in features]).alias("__f"))
+    rank = F.row_number().over(Window.partitionBy("__f", "__label").orderBy("__tk"))
+    return tr.withColumn("__rn", rank).where(F.col("__rn") <= k).drop("__rn")
+
+
 def knn_predict(train: DataFrame, test: DataFrame, features: Sequence[str], label: str, k: int,
-                train_key: str, test_key: str, block_rows: int = 2048) -> DataFrame:
+                train_key: str, test_key: str, block_rows: int = 4096) -> DataFrame:
     """Exact k-nearest-neighbour majority vote (Euclidean), as (test_key, predicted).
 
-    Training and test rows are cut into blocks of about ``block_rows``; each
-    (test block, training block) pair meets in one task, which keeps only the
+    Test rows are cut into blocks of about ``block_rows``, training rows into blocks of eight
+    times as many; each (test block, training block) pair meets in one task, which keeps only the
     k nearest candidates per test row, and a second pass keeps the overall k
     nearest of those. No task holds more than two blocks and no pair of rows
     is ever materialised. Distance ties go to the smaller training key; a
     tied vote goes to the smallest label.
     """
     ship_library(train.sparkSession)
-    n_train = max(1, train.count())
-    n_test = max(1, test.count())
-    tb = max(1, math.ceil(n_train / block_rows))
-    qb = max(1, math.ceil(n_test / block_rows))
-    feats = F.array(*[F.col(c).cast("double") for c in features])
-    tr = train.select(F.col(train_key).alias("__tk"), F.col(label).alias("__label"), feats.alias("__f")) \
-        .withColumn("__tb", F.pmod(F.xxhash64("__tk"), F.lit(tb))) \
-        .withColumn("__qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))).withColumn("__side", F.lit(1))
-    te = test.select(F.col(test_key).alias("__qk"), feats.alias("__f")) \
-        .withColumn("__qb", F.pmod(F.xxhash64("__qk"), F.lit(qb))) \
-        .withColumn("__tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1))))
-    key_type = test.schema[test_key].dataType
-    train_key_type = train.schema[train_key].dataType
-    schema = T.StructType([T.StructField("__qk", key_type), T.StructField("__tk", train_key_type),
+    checkpoint_root(train.sparkSession)
+    return _blocked_vote(_few_copies(train, features, label, k, train_key).checkpoint(), test.select(
+        F.col(test_key).alias("__qk"), F.array(*[F.col(c).cast("double") for c in features]).alias("__f")),
+        len(features), k, block_rows).withColumnRenamed("__qk", test_key)
+
+
+def _blocked_vote(tr: DataFrame, te: DataFrame, width: int, k: int, block_rows: int) -> DataFrame:
+    """(__qk, predicted) from training rows (__tk, __label, __f) and test rows (__qk, __f)."""
+    tb = max(1, math.ceil(tr.count() / (8 * block_rows)))
+    qb = max(1, math.ceil(te.count() / block_rows))
+    schema = T.StructType([T.StructField("__qk", te.schema["__qk"].dataType),
+                           T.StructField("__tk", tr.schema["__tk"].dataType),
                            T.StructField("__label", T.StringType()), T.StructField("__d", T.DoubleType())])
-
-    def local_top(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or t.empty:
-            return pd.DataFrame({"__qk": pd.Series(dtype=q["__qk"].dtype if not q.empty else "int64"),
-                                 "__tk": pd.Series(dtype="int64"), "__label": pd.Series(dtype="object"),
-                                 "__d": pd.Series(dtype="float64")})
-        t = t.sort_values("__tk", kind="mergesort").reset_index(drop=True)
-        qa = np.stack(q["__f"].to_numpy())
-        ta = np.stack(t["__f"].to_numpy())
-        d2 = (qa * qa).sum(1)[:, None] + (ta * ta).sum(1)[None, :] - 2 * qa @ ta.T
-        d2 = np.maximum(d2, 0.0)
-        kk = min(k, ta.shape[0])
-        idx = np.argsort(d2, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(qa.shape[0]), kk)
-        cols = idx.ravel()
-        return pd.DataFrame({"__qk": q["__qk"].to_numpy()[rows], "__tk": t["__tk"].to_numpy()[cols],
-                             "__label": t["__label"].to_numpy()[cols], "__d": np.sqrt(d2[rows, cols])})
-
-    cand = te.groupBy("__qb", "__tb").cogroup(tr.groupBy("__qb", "__tb")).applyInPandas(local_top, schema)
+    tr = tr.withColumn("__tb", F.pmod(F.xxhash64("__tk"), F.lit(tb))) \
+        .withColumn("__qb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long"))))
+    te = te.withColumn("__qb", F.pmod(F.xxhash64("__qk"), F.lit(qb))) \
+        .withColumn("__tb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tb - 1).cast("long"))))
+
+    def local_top(q: pa.Table, t: pa.Table) -> pa.Table:
+        if not q.num_rows or not t.num_rows:
+            return pa.table({"__qk": q["__qk"][:0], "__tk": t["__tk"][:0], "__label": t["__label"][:0],
+                             "__d": pa.array([], pa.float64())})
+        t = t.sort_by("__tk")
+        rows, cols, d = _nearest(_matrix(q["__f"], width), _matrix(t["__f"], width), k)
+        return pa.table({"__qk": q["__qk"].take(pa.array(rows)), "__tk": t["__tk"].take(pa.array(cols)),
+                         "__label": t["__label"].take(pa.array(cols)), "__d": d})
+
+    cand = te.groupBy("__qb", "__tb").cogroup(tr.groupBy("__qb", "__tb")).applyInArrow(local_top, schema)
     w = Window.partitionBy("__qk").orderBy("__d", "__tk")
     top = cand.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= k)
     votes = top.groupBy("__qk", "__label").agg(F.count(F.lit(1)).alias("__votes"))
-    best = votes.groupBy("__qk").agg(F.min_by("__label", F.struct(-F.col("__votes"), F.col("__label")))
+    return votes.groupBy("__qk").agg(F.min_by("__label", F.struct(-F.col("__votes"), F.col("__label")))
                                      .alias("predicted"))
-    return best.withColumnRenamed("__qk", test_key)
 
 
 def pca_2d(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[list[float]]]:
