@@ -343,80 +343,71 @@ def kmeans_clusters(df: DataFrame, cols: Sequence[str], k: int = 9, seed: int =
 
 
 def knn_predict_grid(train: DataFrame, test: DataFrame, features: Sequence[str], label: str, k: int,
-                     train_key: str, test_key: str, growth: float = 3.0) -> DataFrame:
+                     train_key: str, test_key: str, growth: float = 3.0, few: int = 4096) -> DataFrame:
     """Exact k-nearest-neighbour vote for low-dimensional features (up to three), via a grid.
 
-    Identical training points with the same label are cut to their k smallest
-    keys first (a query never takes more of them), with a per-group limit that
-    Spark applies map-side. Training rows are hashed into cubic cells of side
-    h; each test row probes its own cell and the neighbouring ones, keeps its
-    k nearest candidates (distance, then key), and is settled when the k-th of
-    them lies within h, because every row outside the probed block is farther
-    than h. Unsettled rows retry with a coarser grid. The work per test row is
-    bounded by the rows of nearby cells instead of the whole training set.
+    Equal test points share one search, and of identical training points with the same label
+    only the k smallest keys take part. Space is cut into cubic cells. A cell's task gets the
+    test points inside it and all training rows within a reach r of it, and votes at once for every test
+    point whose k-th neighbour lies within r, because every other row is farther away. So no
+    pair of rows leaves a task. The other points retry with a larger reach, until at most ``few``
+    are left, which are compared with blocks of all training rows.
     """
-    import itertools
-
     feats = list(features)
     dims = len(feats)
     if dims > 3:
         raise ValueError("the grid search is meant for at most three features")
     spark = train.sparkSession
-    tr = train.select(F.col(train_key).alias("__tk"), F.col(label).alias("__label"),
-                      *[F.col(c).cast("double").alias(f"__x{i}") for i, c in enumerate(feats)])
-    dup = Window.partitionBy(*[f"__x{i}" for i in range(dims)], "__label").orderBy("__tk")
-    tr = tr.withColumn("__rn", F.row_number().over(dup)).where(F.col("__rn") <= k).drop("__rn")
-    te = test.select(F.col(test_key).alias("__qk"),
-                     *[F.col(c).cast("double").alias(f"__y{i}") for i, c in enumerate(feats)])
-    box = tr.agg(F.count(F.lit(1)).alias("n"),
-                 *[F.min(f"__x{i}").alias(f"lo{i}") for i in range(dims)],
-                 *[F.max(f"__x{i}").alias(f"hi{i}") for i in range(dims)]).first()
-    qbox = te.agg(*[F.min(f"__y{i}").alias(f"lo{i}") for i in range(dims)],
-                  *[F.max(f"__y{i}").alias(f"hi{i}") for i in range(dims)]).first()
-    n = box["n"]
+    ship_library(spark)
+    checkpoint_root(spark)
+    tr = _few_copies(train, feats, label, k, train_key).checkpoint()
+    te = test.select(F.col(test_key).alias("__key"), F.array(*[F.col(c).cast("double") for c in feats]).alias("__f"))
+    points = te.select("__f").distinct().checkpoint()
+    box = tr.select("__f").union(points).agg(*[f(F.col("__f")[i]) for i in range(dims) for f in (F.min, F.max)]).first()
+    n = tr.count()
     if not n:
         return spark.createDataFrame([], T.StructType([test.schema[test_key],
                                                        T.StructField("predicted", T.StringType())]))
-    extent = max(max(box[f"hi{i}"], qbox[f"hi{i}"] if qbox[f"hi{i}"] is not None else box[f"hi{i}"])
-                 - min(box[f"lo{i}"], qbox[f"lo{i}"] if qbox[f"lo{i}"] is not None else box[f"lo{i}"])
-                 for i in range(dims))
-    extent = max(extent, 1e-9)
-    volume = 1.0
-    for i in range(dims):
-        volume *= max(box[f"hi{i}"] - box[f"lo{i}"], extent * 1e-3)
-    # About 2^dims * k training rows per cell, so most test rows settle in the first round.
-    h = max(2.0 * (volume * k / n) ** (1.0 / dims), extent * 1e-6)
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=dims)]
-    remaining = te
-    settled = []
-    while True:
-        final = h >= 2 * extent
-        cells = tr.withColumns({f"__c{i}": F.floor(F.col(f"__x{i}") / F.lit(h)).cast("long") for i in range(dims)})
-        probes = remaining.withColumn("__o", F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])))
-        probes = probes.select("*", *[(F.floor(F.col(f"__y{i}") / F.lit(h)).cast("long") + F.col("__o")[i])
-                                      .alias(f"__c{i}") for i in range(dims)]).drop("__o")
-        cand = probes.join(cells, [f"__c{i}" for i in range(dims)])
-        dist = F.sqrt(sum((F.pow(F.col(f"__x{i}") - F.col(f"__y{i}"), 2) for i in range(dims)), F.lit(0.0)))
-        cand = cand.select("__qk", "__tk", "__label", dist.alias("__d"))
-        near = cand.withColumn("__rn", F.row_number().over(Window.partitionBy("__qk").orderBy("__d", "__tk"))) \
-            .where(F.col("__rn") <= k)
-        checkpoint_root(spark)
-        near = near.checkpoint()
-        stats = near.groupBy("__qk").agg(F.count(F.lit(1)).alias("__got"), F.max("__d").alias("__kth"))
-        ok = stats if final else stats.where(
-            ((F.col("__got") >= k) | (F.col("__got") >= F.lit(n))) & (F.col("__kth") <= F.lit(h)))
-        done = near.join(ok.select("__qk"), "__qk")
-        settled.append(done)
-        if final:
-            break
-        remaining = remaining.join(ok.select("__qk"), "__qk", "left_anti")
-        if remaining.isEmpty():
-            break
-        h *= growth
-    top = settled[0]
-    for s in settled[1:]:
-        top = top.unionByName(s)
-    votes = top.groupBy("__qk", "__label").agg(F.count(F.lit(1)).alias("__votes"))
-    best = votes.groupBy("__qk").agg(F.min_by("__label", F.struct(-F.col("__votes"), F.col("__label")))
-                                     .alias("predicted"))
-    return best.withColumnRenamed("__qk", test_key)
+    sides = [box[2 * i + 1] - box[2 * i] for i in range(dims)]
+    extent = max(*sides, 1e-9)
+    # A cube with this side holds about 2^dims * k training rows, so most test points settle in the first round.
+    reach = max(2.0 * (math.prod(max(s, extent * 1e-3) for s in sides) * k / n) ** (1.0 / dims), extent * 1e-6)
+    voted = []
+
+    def vote(q: pa.Table, t: pa.Table) -> pa.Table:
+        chosen = np.full(q.num_rows, None, object)
+        if q.num_rows and t.num_rows:
+            t = t.sort_by("__tk")
+            names, codes = np.unique(np.array(t["__label"].to_pylist(), str), return_inverse=True)
+            rows, cols, d = _nearest(_matrix(q["__f"], dims), _matrix(t["__f"], dims), k)
+            near = np.bincount(rows, d <= reach, minlength=q.num_rows) >= min(k, n)
+            counts = np.zeros((q.num_rows, len(names)), np.int32)
+            np.add.at(counts, (rows, codes[cols]), 1)
+            chosen[near] = names[counts.argmax(axis=1)][near]
+        return pa.table({"__f": q["__f"], "predicted": pa.array(chosen, pa.string())})
+
+    while points.count() > few:
+        side = 4 * reach
+
+        def cell(i: int, shift: float = 0.0):
+            return F.floor((F.col("__f")[i] + F.lit(shift)) / F.lit(side)).cast("long")
+
+        names = [f"__c{i}" for i in range(dims)]
+        inside = points.withColumns({c: cell(i) for i, c in enumerate(names)})
+        around = tr
+        for i, c in enumerate(names):
+            # a little more than the reach, so that rounding never leaves out a row at its very end
+            around = around.withColumn(c, F.explode(F.sequence(cell(i, -1.001 * reach), cell(i, 1.001 * reach))))
+        if voted:  # later rounds have few cells left
+            around = around.join(inside.select(names).distinct(), names, "left_semi")
+        found = inside.groupBy(names).cogroup(around.groupBy(names)).applyInArrow(
+            vote, "__f array<double>, predicted string").checkpoint()
+        voted.append(found.where("predicted IS NOT NULL"))
+        points = found.where("predicted IS NULL").select("__f")
+        reach *= growth
+    rest = points.withColumn("__qk", F.col("__f"))
+    voted.append(_blocked_vote(tr, rest, dims, k, 4096).withColumnRenamed("__qk", "__f"))
+    best = voted[0]
+    for v in voted[1:]:
+        best = best.unionByName(v)
+    return te.join(best, "__f").select(F.col("__key").alias(test_key), "predicted")

@@ -87,6 +87,22 @@ def test_grid_knn_matches_brute_force(spark):
             assert got[i] == sorted(zip(-counts, vals))[0][1], (k, i)
 
 
+def test_grid_knn_keeps_pairs_inside_tasks(spark):
+    rng = np.random.default_rng(3)
+    tr, te = rng.integers(0, 40, size=(3000, 3)) / 40.0, rng.integers(-5, 45, size=(900, 3)) / 40.0
+    labels = np.where(tr[:, 0] > tr[:, 1], "p", np.where(tr[:, 2] > 0.5, "q", "r"))
+    kind = "id long, lab string, x double, y double, z double"
+    train = spark.createDataFrame([(i, str(labels[i]), *map(float, tr[i])) for i in range(len(tr))], kind)
+    test = spark.createDataFrame([(i, None, *map(float, te[i])) for i in range(len(te))], kind)
+    found = ml.knn_predict_grid(train, test, ["x", "y", "z"], "lab", 5, "id", "id", few=0)
+    got = {r.id: r.predicted for r in found.collect()}
+    assert len(got) == len(te)
+    for i, q in enumerate(te):
+        d = np.sqrt(((tr - q) ** 2).sum(1))
+        vals, counts = np.unique(labels[np.lexsort((np.arange(len(tr)), d))[:5]], return_counts=True)
+        assert got[i] == sorted(zip(-counts, vals))[0][1], i
+
+
 def test_linear_svm_reaches_the_least_hinge_loss_in_few_passes(spark):
     rng = np.random.default_rng(6)
     x = np.round(rng.normal(size=(240, 2)), 3)
