@@ -65,20 +65,27 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range; equal ranges have equal hashes wherever they stand."""
-    out = np.empty(len(starts), np.uint64)
+    return hash_parts(data, starts, ends, [(starts, ends)])[0]
+
+
+def hash_parts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, parts: list[tuple[np.ndarray, np.ndarray]]
+               ) -> list[np.ndarray]:
+    """The hashes that ``hash_spans`` gives to ``parts``, each a (start, end) inside every range, from one pass over ``data``."""
+    out = [np.empty(len(starts), np.uint64) for _ in parts]
     at = 0
     while at < len(starts):
         origin = starts[at]
         to = max(at + 1, int(np.searchsorted(ends, origin + _SEGMENT, "right")))
         part = data[origin:ends[to - 1]]
         long = len(part) > _SEGMENT  # one word longer than a segment
-        powers = _powers(_BASE, len(part)) if long else _POWERS
+        powers, inverse = (_powers(_BASE, len(part)), _powers(pow(_BASE, -1, 2**64), len(part))) if long else (_POWERS, _INVERSE)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_BYTE_CODE[part] * powers[:len(part)], out=sums[1:])
-        s, e = starts[at:to] - origin, ends[at:to] - origin
-        out[at:to] = (sums[e] - sums[s]) * (np.ones(1, np.uint64) if long else _INVERSE[s])
+        for hashes, (first, last) in zip(out, parts):
+            s, e = first[at:to] - origin, last[at:to] - origin
+            hashes[at:to] = (sums[e] - sums[s]) * inverse[s]
         at = to
-    return mix(out)
+    return [mix(h) for h in out]
 
 
 def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,9 @@ words match the targets; only a few sums for each domain ever leave the tasks.
 
 from __future__ import annotations
 
+from functools import cached_property
+from itertools import chain
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -15,11 +18,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lakelab.llm.blocks import slices
+from lakelab.llm.blocks import distinct, slices
 from lakelab.llm.components import stored
-from lakelab.llm.hashing import hash_spans, mix, string_buffers, word_spans
-from lakelab.llm.labelled import labelled_texts
-from lakelab.llm.toxicity import fold, learn_lexicon
+from lakelab.llm.hashing import hash_parts, mix, string_buffers, word_spans
+from lakelab.llm.labelled import different_texts, labelled_texts
+from lakelab.llm.toxicity import fold_all, learn_lexicons
 from lakelab.session import prepare
 from lakelab.sources.tables import read_table
 
@@ -37,10 +40,18 @@ def _bins(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends, bounds = word_spans(data, offsets)
     owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds)) * np.uint64(BINS)
     spans = [(starts, ends), (starts, np.minimum(ends, starts + 5)), (np.maximum(starts, ends - 3), ends)]
-    keys = np.sort(np.concatenate([owner + mix(hash_spans(data, s, e) + np.uint64(k)) % np.uint64(BINS)
-                                   for k, (s, e) in enumerate(spans)]))
-    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
-    return (keys // np.uint64(BINS)).astype(np.int64), (keys % np.uint64(BINS)).astype(np.int64), np.diff(bounds)
+    keys = distinct(np.concatenate([owner + (mix(h + np.uint64(k)) & np.uint64(BINS - 1))
+                                    for k, h in enumerate(hash_parts(data, starts, ends, spans))])).view(np.int64)
+    return keys // BINS, keys & (BINS - 1), np.diff(bounds)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """Each row of a table of numbers as a list."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+
+def _table(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 class DomainModel:
@@ -55,32 +66,35 @@ class DomainModel:
         owner, bins, sizes = _bins(texts)
         found = [w[bins] for w in self.weights]
         columns = [np.bincount(owner, f, minlength=len(sizes)) / np.sqrt(sizes + 1) for f in found]
+        first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else owner
         for f in found:
             columns.append(np.zeros(len(sizes)))
-            np.maximum.at(columns[-1], owner, f)
+            if len(first):
+                columns[-1][owner[first]] = np.maximum(0, np.maximum.reduceat(f, first))
         columns += self.telling_words(texts)
         held = np.maximum(sizes, 1)
         length = np.diff(string_buffers(texts)[1])
         columns += [np.log1p(sizes), np.bincount(owner, minlength=len(sizes)) / held, np.log1p(length / held)]
         return np.stack(columns, axis=1), sizes
 
+    @cached_property
+    def matcher(self) -> tuple[ahocorasick.Automaton, np.ndarray]:
+        """An automaton that numbers the lexicons' entries, and each lexicon's weights of all entries."""
+        entries = sorted(set().union(*self.lexicons))
+        found = ahocorasick.Automaton()
+        for k, entry in enumerate(entries):
+            found.add_word(" " + entry, k)
+        found.make_automaton()
+        return found, np.array([[lexicon.get(e, 0.0) for e in entries] for lexicon in self.lexicons], float)
+
     def telling_words(self, texts: pa.Array) -> list[np.ndarray]:
         """For each lexicon, the summed weights of its words in every text, and their density."""
-        matcher, entries = ahocorasick.Automaton(), {}
-        for k, lexicon in enumerate(self.lexicons):
-            for entry, weight in lexicon.items():
-                entries.setdefault(" " + entry, []).append((k, weight))
-        for entry, owners in entries.items():
-            matcher.add_word(entry, owners)
-        matcher.make_automaton()
-        total, length = np.zeros((len(self.lexicons), len(texts))), np.zeros(len(texts))
-        for i, text in enumerate(texts.to_pylist() if entries else []):
-            folded = fold(text)
-            length[i] = len(folded)
-            for _, owners in matcher.iter(folded):
-                for k, weight in owners:
-                    total[k, i] += weight
-        return [*np.log1p(total), *np.log1p(1000 * total / np.maximum(200, length))]
+        matcher, weights = self.matcher
+        folded, bounds = fold_all(texts)
+        hits = np.fromiter(chain.from_iterable(matcher.iter(folded) if len(matcher) else ()), np.int64).reshape(-1, 2)
+        owner = np.searchsorted(bounds, hits[:, 0], "right") - 1
+        total = np.array([np.bincount(owner, w[hits[:, 1]], len(texts)) for w in weights]).reshape(-1, len(texts))
+        return [*np.log1p(total), *np.log1p(1000 * total / np.maximum(200, np.diff(bounds)))]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         z = features @ self.slopes.T + self.offsets
@@ -89,24 +103,26 @@ class DomainModel:
 
 
 def learn_domains(labelled: DataFrame, domains: list[str]) -> DomainModel:
-    """A model from all rows of ``labelled`` (text, domain).
+    """A model from all rows of ``labelled`` (text, domain), or of its ``different_texts``.
 
     Half of the rows give each word its evidence, and every domain but the largest a lexicon of
     telling words; on the other half, a logistic regression learns what the evidence is worth. Domains without labelled texts get no share of any text.
     """
     labelled = labelled.where(F.col("domain").isin(domains) & F.col("text").isNotNull())
-    halves = labelled.select("text", "domain", F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"))
-    even, odd = halves.where("half = 0"), halves.where("half = 1")
+    if "earlier" not in labelled.columns:
+        labelled = different_texts(labelled, "domain")
+    even, odd = labelled.where("half = 0"), labelled.where("half = 1")
 
     def counted(batches):
-        total = np.zeros((len(domains), BINS + 1), np.int64)
+        total = np.zeros((len(domains), BINS + 1))
         for batch in slices(batches):
             label = np.array([domains.index(d) for d in batch.column("domain").to_pylist()], int)
             owner, bins, _ = _bins(batch.column("text"))
-            np.add.at(total, (label[owner], bins), 1)
-            total[:, BINS] += np.bincount(label, minlength=len(domains))
+            times = batch.column("times").to_numpy()
+            places = np.append(label[owner] * (BINS + 1) + bins, label * (BINS + 1) + BINS)
+            total += np.bincount(places, np.append(times[owner], times), total.size).reshape(total.shape)
         d, b = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(d), pa.array(b), pa.array(total[d, b])], ["d", "bin", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(d), pa.array(b), pa.array(total[d, b].astype(np.int64))], ["d", "bin", "n"])
 
     found = even.mapInArrow(counted, "d long, bin long, n long").groupBy("d", "bin").agg(
         F.sum("n").alias("n")).toPandas()
@@ -120,23 +136,25 @@ def learn_domains(labelled: DataFrame, domains: list[str]) -> DomainModel:
     surprise = np.abs(total[:, :BINS] - number * usual) / np.sqrt(number * usual * (1 - np.minimum(usual, 0.999)) + 1)
     weights[:, surprise.max(axis=0) < SURPRISE] = 0
     rarer = np.argsort(-number[:, 0], kind="stable")[1:]
-    model = DomainModel(weights.astype(np.float32), [
-        learn_lexicon(even.select("text", (F.col("domain") == domains[k]).cast("int").alias("toxic")), None) for k in rarer])
+    leads = ~F.arrays_overlap("earlier", F.array(*map(F.lit, domains)))
+    marks = F.array(leads.cast("int"), *((F.col("domain") == domains[k]).cast("int") for k in rarer))
+    model = DomainModel(weights.astype(np.float32), learn_lexicons(even.select("text", marks.alias("marks")), len(rarer)))
 
     def described(batches):
         for batch in slices(batches):
             features, _ = model.features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("domain"), pa.array(list(features), pa.list_(pa.float64()))], ["domain", "x"])
+            yield pa.RecordBatch.from_arrays([batch.column("domain"), batch.column("times"), _lists(features)], ["domain", "times", "x"])
 
-    rows = stored(odd.mapInArrow(described, "domain string, x array<double>"), "features")
+    rows = stored(odd.mapInArrow(described, "domain string, times long, x array<double>"), "features")
     seen = sorted(domains.index(r.domain) for r in rows.select("domain").distinct().collect())
     if seen:
         model.offsets = np.full(len(domains), -np.inf)
         model.offsets[seen] = 0
     if len(seen) > 1:
         label = F.array_position(F.array(*[F.lit(domains[k]) for k in seen]), F.col("domain")) - 1
+        each = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
         fit = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60).fit(
-            rows.select(label.cast("double").alias("label"), array_to_vector("x").alias("features")))
+            each.select(label.cast("double").alias("label"), array_to_vector("x").alias("features")))
         model.slopes[seen], model.offsets[seen] = fit.coefficientMatrix.toArray(), fit.interceptVector.toArray()
     return model
 
@@ -162,7 +180,7 @@ def fit_steps(rows: DataFrame, targets: np.ndarray) -> list[tuple[float, np.ndar
         def part(batches):
             total, square = np.zeros(size), np.zeros((size, size))
             for batch in batches:
-                p = np.array(batch.column("p").to_pylist(), float).reshape(-1, size)
+                p = _table(batch.column("p"), size)
                 words = batch.column("words").to_numpy().astype(float)
                 total += (words * _rates(p, steps)) @ p
                 if second:
@@ -218,7 +236,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
             features, sizes = model.features(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()),
-                 pa.array(list(model.probabilities(features)), pa.list_(pa.float64()))], ["doc_id", "key", "words", "p"])
+                 _lists(model.probabilities(features))], ["doc_id", "key", "words", "p"])
 
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
@@ -227,7 +245,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
 
     def rated(batches):
         for batch in batches:
-            p = np.array(batch.column("p").to_pylist(), float).reshape(-1, len(domains))
+            p = _table(batch.column("p"), len(domains))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_rates(p, steps))], [*batch.schema.names, "rate"])
 
     rows = rows.mapInArrow(rated, f"doc_id {kind}, key long, words long, p array<double>, rate double")

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 from statistics import NormalDist
 
 import ahocorasick
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from lakelab.llm.blocks import distinct, slices
 from lakelab.llm.labelled import labelled_sample
 from lakelab.session import prepare
 from lakelab.sources.tables import read_table
@@ -62,8 +65,37 @@ def fold(text: str | None) -> str:
     return codes[codes > 0].tobytes().decode("utf-32-le")
 
 
-def _prefixes(text: str | None) -> set[str]:
-    return {w[:k] for w in set(fold(text).split()) for k in PREFIX if k <= len(w)}
+def fold_all(texts: pa.Array) -> tuple[str, np.ndarray]:
+    """(all folded texts, one after the other; first character of each text plus the end)."""
+    spaced = [" " + (t or "") for t in texts.to_pylist()]
+    codes = _FOLD[np.frombuffer("".join(spaced).encode("utf-32-le", "replace"), np.uint32)]
+    ends, dropped = np.cumsum([0, *map(len, spaced)]), np.flatnonzero(codes == 0)
+    return np.delete(codes, dropped).tobytes().decode("utf-32-le"), ends - np.searchsorted(dropped, ends)
+
+
+def _entry_counts(texts: pa.Array, marks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """(word beginnings, for each the sums of ``marks`` over the texts that hold it); the empty one stands in every text."""
+    words, longest = defaultdict(count().__next__), PREFIX.stop - 1
+    held = [list(map(words.__getitem__, set(fold(t).split()))) for t in texts.to_pylist()]
+    owner = np.repeat(np.arange(len(held)), list(map(len, held)))
+    # Among sorted words, a beginning is new where it differs from that of the word before
+    letters = np.array([*words], f"U{longest}")
+    order = np.argsort(letters)
+    codes = letters[order].view(np.uint32).reshape(-1, longest)
+    new = codes != 0
+    new[1:] &= np.cumprod(codes[1:] == codes[:-1], axis=1) == 0
+    new[:, :PREFIX.start - 1] = False
+    row, last = np.nonzero(new)
+    entry = np.full(codes.shape, -1)
+    entry[row, last] = np.arange(len(row))
+    entry = np.where(codes != 0, np.maximum.accumulate(entry, axis=0), -1)
+    entry[order] = entry.copy()
+    found = entry[np.fromiter(chain.from_iterable(held), int), PREFIX.start - 1:]
+    pairs = distinct((owner[:, None] * len(row) + found)[found >= 0])
+    owner, which = np.divmod(pairs, max(1, len(row)))
+    sums = [np.append(np.bincount(which, m[owner], len(row)), m.sum()) for m in marks.T]
+    entries = (codes[row] * (np.arange(longest) <= last[:, None])).astype(np.uint32).view(letters.dtype).ravel()
+    return pa.array(np.append(entries, "").astype(object), pa.string()), np.array(sums, np.int64)
 
 
 def _association(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
@@ -91,30 +123,43 @@ def learn_lexicon(labelled: DataFrame, sample: int | None = SAMPLE_TEXTS, purity
         part = min(1.0, sample / max(total, 1))
         chosen = chosen.where(F.pmod(F.xxhash64("h"), F.lit(1_000_000)) < int(part * 1_000_000))
     chosen = chosen.groupBy("h").agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
+    marks = F.array(F.lit(1), (F.col("toxic") > 0).cast("int"))
+    return learn_lexicons(chosen.select(F.col("text").cast("string").alias("text"), marks.alias("marks")), 1, purity, share)[0]
+
+
+def learn_lexicons(texts: DataFrame, kinds: int, purity: float = 20.0, share: float = 0.03) -> list[dict[str, float]]:
+    """A lexicon as ``learn_lexicon`` describes it for each of several kinds of texts, from one pass over ``texts``.
+
+    ``texts`` has the columns text and marks. The first mark is 1 if the row counts as a text,
+    the others are 1 if the text is of the first, second, ... kind, and 0 otherwise.
+    """
+    names = [f"n{k}" for k in range(kinds + 1)]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: dict[str, list[int]] = {"": [0, 0]}
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                for p in [*_prefixes(text), ""]:
-                    counts.setdefault(p, [0, 0])[int(toxic > 0)] += 1
-            clean, toxic = zip(*counts.values())
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts)), pa.array(clean, pa.int64()),
-                                              pa.array(toxic, pa.int64())], ["entry", "clean", "toxic"])
-
-    counts = chosen.select("text", "toxic").mapInArrow(counted, "entry string, clean long, toxic long").groupBy(
-        "entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    counts = counts.where(F.col("toxic") >= 3).persist()
+        for batch in slices(batches):
+            marks = np.array(batch.column("marks").to_pylist(), float)
+            entries, counts = _entry_counts(batch.column("text"), marks)
+            yield pa.RecordBatch.from_arrays([entries, *map(pa.array, counts)], ["entry", *names])
+
+    counts = texts.mapInArrow(counted, f"entry string, {', '.join(f'{n} long' for n in names)}").groupBy("entry").agg(
+        *(F.sum(n).alias(n) for n in names))
+    counts = counts.where(" OR ".join(f"{n} >= 3" for n in names[1:])).persist()
+    found = [_telling(counts.select("entry", F.col(n).alias("toxic"), (F.col("n0") - F.col(n)).alias("clean")).where(
+        "toxic >= 3"), purity, share) for n in names[1:]]
+    counts.unpersist()
+    return found
+
+
+def _telling(counts: DataFrame, purity: float, share: float) -> dict[str, float]:
+    """The lexicon that follows from the numbers of toxic and clean texts of every word beginning."""
     whole = counts.where("entry = ''").first()
     if whole is None:
-        counts.unpersist()
         return {}
     odds = F.log(((F.col("toxic") + 0.5) / (whole.toxic + 1)) / ((F.col("clean") + 0.5) / (whole.clean + 1)))
     by_chance = NormalDist().inv_cdf(1 - 0.005 / counts.count()) ** 2
     proven = _association(F.col("toxic"), F.col("clean"), whole.toxic, whole.clean) > by_chance
     rows = counts.where((F.col("entry") != "") & ((F.col("toxic") >= share * whole.toxic) | proven)
                         & (odds >= math.log(purity))).select("entry", "toxic", odds.alias("odds")).collect()
-    counts.unpersist()
     lexicon: dict[str, tuple[int, float]] = {}
     for row in sorted(rows, key=lambda r: (len(r.entry), r.entry)):
         above = next((k for k in range(len(row.entry) - 1, 0, -1) if row.entry[:k] in lexicon), None)

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 
+from lakelab.llm.labelled import different_texts, labelled_texts
 from lakelab.llm.mixing import labelled_domains, learn_domains, mix_to_targets
-from lakelab.llm.toxicity import fold
+from lakelab.llm.toxicity import fold, learn_lexicons
 
 
 def corpus(spark):
@@ -48,3 +49,23 @@ def test_every_labelled_text_teaches(spark):
     labelled = labelled_domains(docs, labels)
     assert labelled.groupBy("domain").count().orderBy("domain").collect() == [("clean", 29_970), ("toxic", 30)]
     assert fold("blorfnik").strip() in learn_domains(labelled, ["clean", "toxic"]).lexicons[0]
+
+
+def test_copies_count_with_all_their_labels(spark):
+    """Equal texts are one text that keeps every label and its number of documents."""
+    docs = spark.createDataFrame([(1, "a b"), (2, "a b"), (3, "a b"), (3, "a b"), (4, "c"), (5, None), (6, "d"), (None, "c")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(1, "x"), (2, "y"), (3, "y"), (4, "x"), (5, "x"), (6, None), (None, "y")],
+                                   "doc_id long, domain string")
+    expected = [("a b", "x", 1, []), ("a b", "y", 3, ["x"]), ("c", "x", 1, [])]
+    for rows in (labelled_texts(docs, labels, "domain"),
+                 different_texts(docs.join(labels.where("domain IS NOT NULL"), "doc_id"), "domain")):
+        assert sorted((r.text, r.domain, r.times, r.earlier) for r in rows.collect()) == expected
+
+
+def test_one_pass_finds_the_lexicons_of_all_kinds(spark):
+    """Two made-up words each mark one kind of texts."""
+    rows = [(f"blorfnik {i}", [1, 1, 0]) for i in range(40)]
+    rows += [(f"quuxly {i}", [1, 0, 1]) for i in range(40)] + [(f"river {i}", [1, 0, 0]) for i in range(3000)]
+    found = learn_lexicons(spark.createDataFrame(rows, "text string, marks array<int>"), 2)
+    assert [set(lexicon) for lexicon in found] == [{fold("blorfnik").strip()}, {fold("quuxly").strip()}]
